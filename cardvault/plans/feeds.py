@@ -152,6 +152,7 @@ def page_window(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
         F.min(F.when(~ok, F.col("page"))).alias("first_bad"),
         F.min(F.when(F.col("has_next").isNull(), F.col("page") + 1)).alias("first_missing"),
         F.min(F.when(ok & (F.col("items") < PAGE_SIZE), F.col("page"))).alias("first_short"),
+        F.min(F.when(~ok, F.struct("page", "status")))["status"].alias("first_bad_status"),
         F.min_by("kind", "page").alias("kind"))
     last = F.least(F.col("first_bad") - 1, F.col("first_missing") - 1, F.col("first_short"),
                    F.col("start_page") + max_pages - 1)
