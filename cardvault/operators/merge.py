@@ -32,13 +32,14 @@ def fold_rule(rule: str, order: Column, value: Column) -> Column:
     raise ValueError(f"unknown merge rule {rule!r}; use one of {RULES}")
 
 
-def fold_by_key(rows: DataFrame, keys: Sequence[str], order: Column,
+def fold_by_key(rows: DataFrame, keys: Sequence[str], order: Column | str,
                 rules: Mapping[str, str], extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Fold ordered rows into one row per key under per-column rules.
 
     ``order`` must be unique within a key (for example run order, then page),
     so every rule has one answer. ``extra`` adds further aggregate columns.
     """
+    order = F.col(order) if isinstance(order, str) else order
     aggs = [fold_rule(rule, order, F.col(c)).alias(c) for c, rule in rules.items()]
     aggs += [expr.alias(name) for name, expr in (extra or {}).items()]
     return rows.groupBy(*keys).agg(*aggs)

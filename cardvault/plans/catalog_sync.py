@@ -27,11 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardvault.operators.merge import fold_by_key, stable_id
-from cardvault.plans.feeds import (MAX_PAGES, accepted_rows, applied_rows, chosen_pages, page_window,
-                                   typed_rows, valid_rows, staged_items)
+from cardvault.plans.feeds import MAX_PAGES, CatalogRun, applied_rows
 from cardvault.sources.tables import Tables, table_conform
 
-ORDER = F.col("apply_order")
+ORDER = "apply_order"
 
 
 def _one_per_key(df: DataFrame, key: str) -> DataFrame:
@@ -65,8 +64,13 @@ def set_upsert(pages: DataFrame, sets: DataFrame, kind: str = "card") -> DataFra
                     F.col("set_name").alias("name"), F.col("series"), date.alias("release_date"))
 
 
-def merged_sets(pages: DataFrame, sets: DataFrame, kind: str = "card") -> DataFrame:
+def merged_sets(pages, sets: DataFrame, kind: str = "card") -> DataFrame:
     """The whole set table after a merge: touched sets replaced, untouched ones unchanged."""
+    run = CatalogRun.of(pages)
+    return run.memo(("merged_sets", kind, id(sets)), lambda: _merged_sets(run, sets, kind))
+
+
+def _merged_sets(pages, sets: DataFrame, kind: str) -> DataFrame:
     up = set_upsert(pages, sets, kind)
     touched = up.select(F.col("id").alias("tid"))
     untouched = sets.join(touched, sets["id"] == touched["tid"], "left_anti")
@@ -80,8 +84,13 @@ def _set_codes(sets: DataFrame) -> DataFrame:
     return F.broadcast(sets.select(F.col("id").alias("set_id"), F.col("code").alias("set_code")))
 
 
-def card_upsert(pages: DataFrame, cards: DataFrame, sets: DataFrame) -> DataFrame:
+def card_upsert(pages, cards: DataFrame, sets: DataFrame) -> DataFrame:
     """Cards from chosen card pages keyed by number: name overwritten, category filled, first set kept."""
+    run = CatalogRun.of(pages)
+    return run.memo(("card_upsert", id(cards), id(sets)), lambda: _card_upsert(run, cards, sets))
+
+
+def _card_upsert(pages, cards: DataFrame, sets: DataFrame) -> DataFrame:
     all_sets = merged_sets(pages, sets, "card")
     rows = applied_rows(pages, "card", "number").join(
         all_sets.select(F.col("code").alias("set_code")).distinct(), "set_code", "left_semi")
@@ -101,12 +110,18 @@ def card_upsert(pages: DataFrame, cards: DataFrame, sets: DataFrame) -> DataFram
         F.coalesce(F.col("category"), F.col("old_category")).alias("category"))
 
 
-def printing_upsert(pages: DataFrame, printings: DataFrame, cards: DataFrame, sets: DataFrame) -> DataFrame:
+def printing_upsert(pages, printings: DataFrame, cards: DataFrame, sets: DataFrame) -> DataFrame:
     """EN printings from chosen card pages keyed by source reference.
 
     Every existing printing with the reference is returned (a null reference
     never matches); a new one gets language EN and its first row's card and set.
     """
+    run = CatalogRun.of(pages)
+    return run.memo(("printing_upsert", id(printings), id(cards), id(sets)),
+                    lambda: _printing_upsert(run, printings, cards, sets))
+
+
+def _printing_upsert(pages, printings: DataFrame, cards: DataFrame, sets: DataFrame) -> DataFrame:
     rows = applied_rows(pages, "card", "source_ref").filter(F.col("source_ref").isNotNull())
     folded = fold_by_key(rows, ["source_ref"], ORDER, {
         "variant": "overwrite", "variant_label": "overwrite", "origin": "overwrite",
@@ -138,8 +153,13 @@ def printing_upsert(pages: DataFrame, printings: DataFrame, cards: DataFrame, se
         "new_card_id", "card_id")
 
 
-def product_upsert(pages: DataFrame, products: DataFrame, sets: DataFrame) -> DataFrame:
+def product_upsert(pages, products: DataFrame, sets: DataFrame) -> DataFrame:
     """EN sealed products from chosen sealed pages keyed by (type, name)."""
+    run = CatalogRun.of(pages)
+    return run.memo(("product_upsert", id(products), id(sets)), lambda: _product_upsert(run, products, sets))
+
+
+def _product_upsert(pages, products: DataFrame, sets: DataFrame) -> DataFrame:
     rows = applied_rows(pages, "sealed", "product").withColumnRenamed("card_name", "name")
     folded = fold_by_key(rows, ["product_type", "name"], ORDER, {
         "image_url": "fill", "tcgplayer_id": "fill", "set_code": "keep", "release_date": "keep"})
@@ -201,13 +221,13 @@ def sealed_price_append(pages: DataFrame, products: DataFrame, sets: DataFrame)
         F.col("fetched_at").alias("captured_at"))
 
 
-def catalog_sync_report(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+def catalog_sync_report(pages, max_pages: int = MAX_PAGES) -> DataFrame:
     """One row per landed run, as a sync call would report it."""
-    window = page_window(pages, max_pages)
-    chosen = chosen_pages(pages, max_pages).select("run_id", "page")
-    typed = typed_rows(valid_rows(staged_items(pages))).join(chosen, ["run_id", "page"], "left_semi")
+    run = pages if isinstance(pages, CatalogRun) else CatalogRun(pages, max_pages)
+    window = run.window
     # A page landed twice counts once: one row per (run, page, position).
-    per_pos = typed.groupBy("run_id", "page", "pos").agg(F.max(F.col("reject_reason").isNotNull()).alias("rejected"))
+    per_pos = run.typed.groupBy("run_id", "page", "pos").agg(
+        F.max(F.col("reject_reason").isNotNull()).alias("rejected"))
     per_page = per_pos.groupBy("run_id", "page").agg(
         F.count_if(~F.col("rejected")).alias("accepted"), F.max("rejected").alias("has_reject"))
     per_run = per_page.groupBy("run_id").agg(
@@ -224,69 +244,129 @@ def catalog_sync_report(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFra
         done.alias("done"), F.when(~done, F.col("last_page") + 1).cast("int").alias("next_page"))
 
 
-def catalog_key_resolve(pages: DataFrame, cards: DataFrame, sets: DataFrame) -> DataFrame:
+def catalog_key_resolve(pages, cards: DataFrame, sets: DataFrame) -> DataFrame:
     """Accepted card rows on chosen pages with their card and set ids (inner joins)."""
-    chosen = chosen_pages(pages).select("run_id", "page")
-    rows = accepted_rows(pages.filter(F.col("kind") == "card")).join(chosen, ["run_id", "page"], "left_semi")
+    run = CatalogRun.of(pages)
+    rows = run.typed.filter((F.col("kind") == "card") & F.col("reject_reason").isNull())
     c = cards.select(F.col("number"), F.col("id").alias("card_id"))
     s = F.broadcast(sets.select(F.col("code").alias("set_code"), F.col("id").alias("set_id")))
     return rows.join(c, "number").join(s, "set_code").select("run_id", "page", "pos", "number", "set_code",
                                                                 "card_id", "set_id")
 
 
+def _replace_rows(table: DataFrame, merged: DataFrame, key: str) -> DataFrame:
+    """The whole table with merged rows in place of the rows they update (matched on id)."""
+    kept = table.join(merged.select("id"), "id", "left_anti")
+    return kept.unionByName(merged.select(*table.columns))
+
+
+def write_catalog_sync(spark: SparkSession, root: str, out_root: str, kind: str = "card",
+                       run_ts=None) -> DataFrame:
+    """One sync of every landed page of ``kind``: quarantine, merges, price append and report.
+
+    Writes new tables under ``out_root`` (inputs are never overwritten in
+    place): ``quarantine`` (rejected rows with their reason), the merged
+    ``card_set`` and ``card``/``card_printing`` or ``product`` tables with
+    untouched rows included, ``price_point`` with the new prices appended
+    (price ids hash run, page and key, so a replayed page adds none), and
+    ``catalog_sync_report``. Returns the report.
+    """
+    from cardvault.sources.tables import table_conform
+
+    t = Tables(spark, root)
+    out = out_root.rstrip("/")
+    run_ts = run_ts if run_ts is not None else F.current_timestamp()
+    run = CatalogRun(t.catalog_page.filter(F.col("kind") == kind))
+    try:
+        run.typed.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
+            f"{out}/quarantine.parquet")
+        sets = merged_sets(run, t.card_set, kind)
+        table_conform(sets, "card_set", run_ts).write.mode("overwrite").parquet(f"{out}/card_set.parquet")
+        if kind == "card":
+            new_sets = spark.read.parquet(f"{out}/card_set.parquet")
+            codes = F.broadcast(new_sets.select(F.col("code").alias("set_code"), F.col("id").alias("set_id")))
+            cards = card_upsert(run, t.card, t.card_set).join(codes, "set_code", "left")
+            card_rows = cards.join(t.card.select("id", "colors", "card_type", "created_at"), "id", "left")
+            card_rows = table_conform(card_rows.withColumn("created_at", F.coalesce("created_at", run_ts)), "card", run_ts)
+            _replace_rows(t.card, card_rows, "id").write.mode("overwrite").parquet(f"{out}/card.parquet")
+            prints = printing_upsert(run, t.card_printing, t.card, t.card_set).join(codes, "set_code", "left")
+            old = t.card_printing.drop("card_id", "set_id", "language", "variant", "variant_label", "origin",
+                                       "image_url", "rarity", "tcgplayer_id", "source_ref")
+            rows = prints.join(old, "id", "left")
+            rows = table_conform(rows, "card_printing", run_ts)
+            _replace_rows(t.card_printing, rows, "id").write.mode("overwrite").parquet(
+                f"{out}/card_printing.parquet")
+            fresh = card_price_append(run, t.card_printing, t.card, t.card_set)
+        else:
+            new_sets = spark.read.parquet(f"{out}/card_set.parquet")
+            prods = product_upsert(run, t.product, t.card_set).drop("set_code")
+            old = t.product.drop("set_id", "release_date", "image_url", "tcgplayer_id")
+            rows = prods.join(old.drop("product_type", "name"), "id", "left").withColumn("language", F.lit("EN"))
+            rows = table_conform(rows, "product", run_ts)
+            _replace_rows(t.product, rows, "id").write.mode("overwrite").parquet(f"{out}/product.parquet")
+            fresh = sealed_price_append(run, t.product, t.card_set)
+        new_prices = table_conform(fresh.withColumn("created_at", run_ts), "price_point", run_ts)
+        new_prices = new_prices.join(t.price_point.select("id"), "id", "left_anti")
+        t.price_point.unionByName(new_prices).write.mode("overwrite").parquet(f"{out}/price_point.parquet")
+        catalog_sync_report(run).write.mode("overwrite").parquet(f"{out}/catalog_sync_report.parquet")
+    finally:
+        run.release()
+    return spark.read.parquet(f"{out}/catalog_sync_report.parquet")
+
+
 # --- jobs over stored tables -------------------------------------------------
 
 def set_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return set_upsert(t.catalog_page, t.card_set, "card")
+    return set_upsert(CatalogRun(t.catalog_page), t.card_set, "card")
 
 
 def sealed_set_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return set_upsert(t.catalog_page, t.card_set, "sealed").drop("series")
+    return set_upsert(CatalogRun(t.catalog_page), t.card_set, "sealed").drop("series")
 
 
 def card_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return card_upsert(t.catalog_page, t.card, t.card_set)
+    return card_upsert(CatalogRun(t.catalog_page), t.card, t.card_set)
 
 
 def printing_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return printing_upsert(t.catalog_page, t.card_printing, t.card, t.card_set).select(
+    return printing_upsert(CatalogRun(t.catalog_page), t.card_printing, t.card, t.card_set).select(
         "source_ref", "id", "card_number", "set_code", "language", "variant", "variant_label", "origin",
         "image_url", "rarity", "tcgplayer_id")
 
 
 def product_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return product_upsert(t.catalog_page, t.product, t.card_set).drop("set_id")
+    return product_upsert(CatalogRun(t.catalog_page), t.product, t.card_set).drop("set_id")
 
 
 def card_price_append_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return card_price_append(t.catalog_page, t.card_printing, t.card, t.card_set).drop("id")
+    return card_price_append(CatalogRun(t.catalog_page), t.card_printing, t.card, t.card_set).drop("id")
 
 
 def sealed_price_append_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return sealed_price_append(t.catalog_page, t.product, t.card_set).drop("id")
+    return sealed_price_append(CatalogRun(t.catalog_page), t.product, t.card_set).drop("id")
 
 
 def catalog_sync_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return catalog_sync_report(Tables(spark, root).catalog_page)
+    return catalog_sync_report(CatalogRun(Tables(spark, root).catalog_page))
 
 
 def catalog_key_resolve_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return catalog_key_resolve(t.catalog_page, t.card, t.card_set)
+    return catalog_key_resolve(CatalogRun(t.catalog_page), t.card, t.card_set)
 
 
 def catalog_sync_cards_job(spark: SparkSession, root: str) -> DataFrame:
     pages = Tables(spark, root).catalog_page
-    return catalog_sync_report(pages.filter(F.col("kind") == "card"))
+    return catalog_sync_report(CatalogRun(pages.filter(F.col("kind") == "card")))
 
 
 def catalog_sync_sealed_job(spark: SparkSession, root: str) -> DataFrame:
     pages = Tables(spark, root).catalog_page
-    return catalog_sync_report(pages.filter(F.col("kind") == "sealed"))
+    return catalog_sync_report(CatalogRun(pages.filter(F.col("kind") == "sealed")))

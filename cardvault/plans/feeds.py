@@ -110,12 +110,13 @@ def feed_type_coerce(pages: DataFrame) -> DataFrame:
         "run_id", "page", "pos", "release_date", "price", "category", "rarity", "reject_reason")
 
 
-DEDUP_KEYS = {
-    "set_code": F.col("set_code"),
-    "number": F.col("number"),
-    "source_ref": F.col("source_ref"),
-    "product": F.concat(F.col("product_type"), F.lit("|"), F.col("card_name")),
-}
+def dedup_key(key: str) -> Column:
+    """The merge key text of a staged row: set code, number, reference, or type|name."""
+    if key == "product":
+        return F.concat(F.col("product_type"), F.lit("|"), F.col("card_name"))
+    if key in ("set_code", "number", "source_ref"):
+        return F.col(key)
+    raise ValueError(f"unknown merge key {key!r}")
 
 
 def accepted_rows(pages: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def accepted_rows(pages: DataFrame) -> DataFrame:
 
 def feed_dedup(accepted: DataFrame, key: str = "source_ref") -> DataFrame:
     """One row per (run, page, key value): the least position wins; a page landed twice is one."""
-    return (accepted.withColumn("key_value", DEDUP_KEYS[key])
+    return (accepted.withColumn("key_value", dedup_key(key))
             .groupBy("run_id", "page", "key_value").agg(F.min("pos").alias("pos"))
             .select("run_id", "page", "key_value", "pos"))
 
@@ -176,20 +177,81 @@ def run_order(pages: DataFrame) -> DataFrame:
     return pages.groupBy("run_id").agg(F.min("fetched_at").alias("run_started"))
 
 
-def applied_rows(pages: DataFrame, kind: str, key: str, max_pages: int = MAX_PAGES) -> DataFrame:
+class CatalogRun:
+    """The staged rows of a set of landed pages, computed once and shared by every merge.
+
+    A sync reads the same staged rows for up to four merges, the price appends
+    and the report, so the chosen pages and the typed rows on them are cached
+    (memory, spilling to disk) instead of being rebuilt from the raw pages for
+    each consumer. Call :meth:`release` when done.
+    """
+
+    def __init__(self, pages: DataFrame, max_pages: int = MAX_PAGES):
+        self.pages = pages
+        self.max_pages = max_pages
+        self._cached: list[DataFrame] = []
+        self._memo: dict = {}
+
+    @classmethod
+    def of(cls, pages) -> "CatalogRun":
+        return pages if isinstance(pages, CatalogRun) else cls(pages)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        df = df.cache()
+        self._cached.append(df)
+        return df
+
+    def memo(self, key, build):
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
+
+    @property
+    def window(self) -> DataFrame:
+        return self.memo("window", lambda: self._keep(page_window(self.pages, self.max_pages)))
+
+    @property
+    def chosen(self) -> DataFrame:
+        return self.memo("chosen", lambda: self._keep(chosen_pages(self.pages, self.max_pages)))
+
+    @property
+    def typed(self) -> DataFrame:
+        """Valid, typed staged rows of the chosen pages, accepted and rejected."""
+        def build():
+            rows = typed_rows(valid_rows(staged_items(self.pages)))
+            return self._keep(rows.join(self.chosen.select("run_id", "page"), ["run_id", "page"], "left_semi"))
+        return self.memo("typed", build)
+
+    @property
+    def run_order(self) -> DataFrame:
+        return self.memo("run_order", lambda: run_order(self.pages))
+
+    def applied(self, kind: str, key: str) -> DataFrame:
+        """Accepted rows of ``kind``, one per (run, page, key), least position winning, in apply order."""
+        def build():
+            acc = self.typed.filter((F.col("kind") == kind) & F.col("reject_reason").isNull())
+            acc = acc.withColumn("key_value", dedup_key(key))
+            first = acc.groupBy("run_id", "page", "key_value").agg(F.min(F.struct("pos", *[
+                c for c in acc.columns if c not in ("run_id", "page", "key_value", "pos")])).alias("r"))
+            rows = first.select("run_id", "page", "key_value", "r.*").join(self.run_order, "run_id")
+            return self._keep(rows.withColumn("apply_order", F.struct("run_started", "run_id", "page")))
+        return self.memo(("applied", kind, key), build)
+
+    def release(self) -> None:
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
+        self._memo.clear()
+
+
+def applied_rows(pages, kind: str, key: str, max_pages: int = MAX_PAGES) -> DataFrame:
     """Accepted rows of ``kind`` on chosen pages, one per (run, page, key), least position winning.
 
     Adds ``apply_order``, a struct (run start, run id, page) that sorts pages in
     the order a sequential sync would apply them.
     """
-    chosen = chosen_pages(pages, max_pages).select("run_id", "page")
-    acc = accepted_rows(pages.filter(F.col("kind") == kind)).withColumn("key_value", DEDUP_KEYS[key])
-    acc = acc.join(chosen, ["run_id", "page"], "left_semi")
-    first = acc.groupBy("run_id", "page", "key_value").agg(F.min(F.struct("pos", *[
-        c for c in acc.columns if c not in ("run_id", "page", "key_value", "pos")])).alias("r"))
-    rows = first.select("run_id", "page", "key_value", "r.*")
-    rows = rows.join(run_order(pages), "run_id")
-    return rows.withColumn("apply_order", F.struct("run_started", "run_id", "page"))
+    run = pages if isinstance(pages, CatalogRun) else CatalogRun(pages, max_pages)
+    return run.applied(kind, key)
 
 
 # --- jobs over stored tables -------------------------------------------------
