@@ -13,7 +13,7 @@ from cardvault.functions.text import WS, absent_id, trim_ws
 
 # A parenthesised group: '(' then one or more characters other than ')' then ')'.
 PAREN_GROUP = r"\(([^)]+)\)"
-ALL_DIGITS = r"^[0-9]+$"
+ALL_DIGITS = r"^[0-9]+\z"
 
 
 def name_groups(name: Column) -> Column:

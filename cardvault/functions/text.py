@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # White space as JavaScript's trim sees it: ASCII and Unicode spaces, line
 # breaks and the byte-order mark. Java's \s alone misses the Unicode spaces.
-WS = r"[\s\p{Z}\x{FEFF}]"
+WS = r"[\s\x{0B}\p{Z}\x{FEFF}]"
 
 
 def trim_ws(c: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 BANDS = 4
 BAND_BITS = 16
-HEX16 = r"^[0-9a-f]{16}$"
+HEX16 = r"^[0-9a-f]{16}\z"
 
 
 def _xor(a: Column, b: Column) -> Column:

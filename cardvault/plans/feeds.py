@@ -63,8 +63,8 @@ def valid_rows(staged: DataFrame) -> DataFrame:
     return staged.filter((F.col("kind") != "card") | (F.col("number").isNotNull() & (F.col("number") != "")))
 
 
-FULL_DATE = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+FULL_DATE = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?\z"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def coerce_date(text: Column) -> Column:
