@@ -25,7 +25,19 @@ def test_app_collection_scans_prices_once(spark, small_root):
     assert plan.count("price_point.parquet") == 1
 
 
+def formatted(spark, df):
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
 def test_prices_filtered_at_scan(spark, small_root):
-    df = JOBS["sealed_collection_value"](spark, small_root)
-    plan = plan_text(df)
-    assert "PushedFilters: [IsNotNull(product_id), EqualTo(market,EN)" in plan
+    plan = formatted(spark, JOBS["sealed_collection_value"](spark, small_root))
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters") and "market" in line]
+    assert pushed and "EqualTo(market,EN)" in pushed[0] and "IsNull(grading_company)" in pushed[0]
+    assert "EqualTo(currency,USD)" in pushed[0]
+
+
+def test_price_scan_reads_only_needed_columns(spark, small_root):
+    plan = formatted(spark, JOBS["price_latest"](spark, small_root))
+    schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
+    assert "product_id" not in schema and "created_at" not in schema
