@@ -51,21 +51,27 @@ ORIGIN_RULES = [
 DEFAULT_ORIGIN = "STANDARD"
 
 
-def print_origin(set_code: Column, set_name: Column) -> Column:
-    """Print origin from set code and name by the ordered keyword rules."""
-    n = F.lower(set_name)
-    expr = None
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def print_origin_sql(set_code: str, set_name: str) -> str:
+    """SQL text of the print-origin rules over two column names (one expression, one JVM call)."""
+    n = f"lower({set_name})"
+    branches = []
     for origin, words, code_rule in ORIGIN_RULES:
-        cond = None
-        for w in words:
-            c = F.coalesce(n.contains(w), F.lit(False))
-            cond = c if cond is None else cond | c
+        tests = [f"coalesce(contains({n}, {_sql_text(w)}), false)" for w in words]
         if code_rule:
             kind, value = code_rule.split(":", 1)
-            code_cond = set_code.contains(value) if kind == "contains" else set_code == value
-            cond = F.coalesce(code_cond, F.lit(False)) | cond
-        expr = F.when(cond, origin) if expr is None else expr.when(cond, origin)
-    return expr.otherwise(DEFAULT_ORIGIN)
+            test = f"contains({set_code}, {_sql_text(value)})" if kind == "contains" else f"{set_code} = {_sql_text(value)}"
+            tests.insert(0, f"coalesce({test}, false)")
+        branches.append(f"WHEN {' OR '.join(tests)} THEN {_sql_text(origin)}")
+    return f"CASE {' '.join(branches)} ELSE {_sql_text(DEFAULT_ORIGIN)} END"
+
+
+def print_origin(set_code: str, set_name: str) -> Column:
+    """Print origin from the named set code and set name columns by the ordered keyword rules."""
+    return F.expr(print_origin_sql(set_code, set_name))
 
 
 # Feed card types to card categories (exact, case-sensitive). DON is never produced.
@@ -88,8 +94,8 @@ SEALED_TYPES = {
 
 
 def _lookup(table: dict[str, str], key: Column) -> Column:
-    m = F.create_map(*[F.lit(x) for kv in table.items() for x in kv])
-    return F.when(key.isNotNull(), F.try_element_at(m, key))
+    pairs = ", ".join(f"{_sql_text(k)}, {_sql_text(v)}" for k, v in table.items())
+    return F.when(key.isNotNull(), F.try_element_at(F.expr(f"map({pairs})"), key))
 
 
 def card_category(card_type: Column) -> Column:

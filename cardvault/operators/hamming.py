@@ -28,18 +28,18 @@ def hash_bands(h: Column) -> Column:
     return F.array(*[F.conv(F.substring(h, 1 + 4 * i, 4), 16, 10).cast("int") for i in range(BANDS)])
 
 
-def _probe_keys(bands: Column) -> Column:
+def _probe_keys(bands: str) -> Column:
+    """Exact band values and every one-bit variant of them, as (band, value) structs (one SQL expression)."""
     keys = []
     for i in range(BANDS):
-        band = F.get(bands, i)
-        keys.append(F.struct(F.lit(i).alias("band"), band.alias("value")))
-        for bit in range(BAND_BITS):
-            keys.append(F.struct(F.lit(i).alias("band"), _xor(band, F.lit(1 << bit)).alias("value")))
-    return F.array(*keys)
+        band = f"{bands}[{i}]"
+        keys.append(f"named_struct('band', {i}, 'value', {band})")
+        keys += [f"named_struct('band', {i}, 'value', {band} ^ {1 << bit})" for bit in range(BAND_BITS)]
+    return F.expr(f"array({', '.join(keys)})")
 
 
-def _exact_keys(bands: Column) -> Column:
-    return F.array(*[F.struct(F.lit(i).alias("band"), F.get(bands, i).alias("value")) for i in range(BANDS)])
+def _exact_keys(bands: str) -> Column:
+    return F.expr("array(" + ", ".join(f"named_struct('band', {i}, 'value', {bands}[{i}])" for i in range(BANDS)) + ")")
 
 
 def distance(a: Column, b: Column) -> Column:
@@ -60,9 +60,9 @@ def near_pairs(probes: DataFrame, targets: DataFrame, max_distance: int = 6) ->
     if max_distance >= 2 * BANDS:
         raise ValueError(f"single-flip probing is exact only for distances below {2 * BANDS}")
     p = probes.select(F.col("id").alias("probe_id"), F.col("bands").alias("probe_bands"),
-                      F.explode(_probe_keys(F.col("bands"))).alias("k"))
+                      F.explode(_probe_keys("bands")).alias("k"))
     t = targets.select(F.col("id").alias("target_id"), F.col("bands").alias("target_bands"),
-                       F.explode(_exact_keys(F.col("bands"))).alias("k"))
+                       F.explode(_exact_keys("bands")).alias("k"))
     cand = p.join(t, (p["k.band"] == t["k.band"]) & (p["k.value"] == t["k.value"]))
     cand = cand.select("probe_id", "target_id", "probe_bands", "target_bands").dropDuplicates(
         ["probe_id", "target_id"])

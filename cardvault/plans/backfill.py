@@ -23,10 +23,12 @@ from cardvault.functions.catalog import catalog_source_ref, listing_source_ref,
 from cardvault.operators.merge import stable_id
 from cardvault.sources.feeds import catalog_feed_scan, price_feed_scan
 from cardvault.sources.tables import Tables
+from cardvault.plans.memo import shared_plan
 
 BACKFILL_SOURCE = "PRICECHARTING"
 
 
+@shared_plan
 def listing_rows(responses: DataFrame) -> DataFrame:
     """Every listing with its derived language, label, variant, marketplace id and reference."""
     rows = price_feed_scan(responses, with_error=True)
@@ -39,24 +41,29 @@ def listing_rows(responses: DataFrame) -> DataFrame:
         listing_source_ref(F.col("listing_id")).alias("source_ref"))
 
 
+@shared_plan
 def matched_listings(responses: DataFrame) -> DataFrame:
     """Listings whose name names the searched code."""
     return listing_rows(responses).filter(lst.names_code(F.col("product_name"), F.col("code")))
 
 
-def grade_prices(listings: DataFrame) -> DataFrame:
-    """The seven cent columns of each listing as priced (company, grade) rows above zero."""
-    stack = F.array(*[F.struct(F.lit(feed).alias("price_column"), F.lit(company).cast("string").alias("grading_company"),
-                               F.lit(grade).cast("decimal(3,1)").alias("grade"),
-                               lst.cents_to_price(F.col(lst.flat_name(feed))).alias("price"))
-                      for feed, company, grade in GRADE_TABLE])
-    out = listings.select("*", F.inline(stack).alias("price_column", "grading_company", "grade", "unit_price"))
-    return out.filter(F.col("unit_price").isNotNull()).withColumnRenamed("unit_price", "price_value")
+def _grade_stack_sql() -> str:
+    rows = []
+    for feed, company, grade in lst.GRADE_COLUMNS:
+        company_sql = f"'{company}'" if company else "CAST(NULL AS STRING)"
+        grade_sql = f"CAST({grade} AS DECIMAL(3,1))" if grade else "CAST(NULL AS DECIMAL(3,1))"
+        rows.append(f"'{feed}', {company_sql}, {grade_sql}, `{lst.flat_name(feed)}`")
+    return f"stack({len(rows)}, {', '.join(rows)}) AS (price_column, grading_company, grade, cents)"
 
 
-GRADE_TABLE = lst.GRADE_COLUMNS
+def grade_prices(listings: DataFrame) -> DataFrame:
+    """The seven cent columns of each listing as priced (company, grade) rows above zero."""
+    out = listings.select("*", F.expr(_grade_stack_sql()))
+    out = out.withColumn("price_value", lst.cents_to_price(F.col("cents"))).drop("cents")
+    return out.filter(F.col("price_value").isNotNull())
 
 
+@shared_plan
 def tcg_lookup(printings: DataFrame) -> DataFrame:
     """One printing per marketplace id: the greatest printing id when several share it."""
     return (printings.filter(F.col("tcgplayer_id").isNotNull())
@@ -65,12 +72,14 @@ def tcg_lookup(printings: DataFrame) -> DataFrame:
             .select("tcg_key", F.col("p.id").alias("tcg_printing_id"), F.col("p.card_id").alias("tcg_card_id")))
 
 
+@shared_plan
 def card_lookup(cards: DataFrame) -> DataFrame:
     """One card per number: the least card id when several share it."""
     return (cards.filter(F.col("number").isNotNull()).groupBy(F.col("number").alias("code"))
             .agg(F.min("id").alias("code_card_id")))
 
 
+@shared_plan
 def resolve_listings(responses: DataFrame, printings: DataFrame, cards: DataFrame) -> DataFrame:
     """Matched listings of successful responses, each routed to a printing or to its card.
 
@@ -100,6 +109,7 @@ def listing_resolve(responses, printings, cards) -> DataFrame:
         F.col("ref").alias("source_ref"))
 
 
+@shared_plan
 def existing_by_ref(printings: DataFrame) -> DataFrame:
     """One existing printing per reference: the least id when several share it."""
     return (printings.filter(F.col("source_ref").isNotNull()).groupBy("source_ref")
@@ -112,6 +122,7 @@ def listing_order():
     return F.struct("fetched_at", "run_id", "batch_no", "code", "pos")
 
 
+@shared_plan
 def listing_printing_upsert(responses, printings, cards) -> DataFrame:
     """Printings defined by 'card'-route listings, created or updated, keyed by reference.
 
@@ -143,6 +154,7 @@ def listing_printing_upsert(responses, printings, cards) -> DataFrame:
         F.when(new, F.lit(None).cast("string")).otherwise(F.col("tcgplayer_id")).alias("tcgplayer_id"))
 
 
+@shared_plan
 def touched_targets(resolved: DataFrame, printings: DataFrame) -> DataFrame:
     """Each resolved listing with the printing it touches: an id, or a new printing's reference."""
     refs = existing_by_ref(printings).select("source_ref", F.col("id").alias("ref_printing_id"))
@@ -152,17 +164,20 @@ def touched_targets(resolved: DataFrame, printings: DataFrame) -> DataFrame:
     return j.withColumn("target", target).withColumn("is_new", is_new)
 
 
+@shared_plan
 def touched_printings(responses, printings, cards) -> DataFrame:
     t = touched_targets(resolve_listings(responses, printings, cards), printings)
     return t.groupBy("target").agg(F.max("is_new").alias("is_new"))
 
 
+@shared_plan
 def batch_order(responses: DataFrame) -> DataFrame:
     """Per landed batch, its place in apply order: least fetched_at, then run, then batch number."""
     return (responses.groupBy("run_id", "batch_no").agg(F.min("fetched_at").alias("batch_started"))
             .withColumn("batch_key", F.struct("batch_started", "run_id", "batch_no")))
 
 
+@shared_plan
 def fresh_prices(responses, printings, cards) -> DataFrame:
     """The backfill's final rows: for each touched printing, its latest touching batch's prices."""
     t = touched_targets(resolve_listings(responses, printings, cards), printings)

@@ -15,6 +15,7 @@ from cardvault.functions import catalog as cat
 from cardvault.functions.text import WS, absent_id, blank_to_null, trim_ws
 from cardvault.sources.feeds import catalog_feed_scan
 from cardvault.sources.tables import Tables
+from cardvault.plans.memo import shared_plan
 
 PAGE_SIZE = 100
 MAX_PAGES = 60
@@ -24,6 +25,7 @@ STAGED_COLUMNS = ["run_id", "kind", "page", "pos", "fetched_at", "set_code", "se
                   "tcgplayer_id", "source_ref", "price", "product_type"]
 
 
+@shared_plan
 def staged_items(pages: DataFrame) -> DataFrame:
     """Catalog items of good pages (status 200) flattened into the staged columns.
 
@@ -45,13 +47,13 @@ def staged_items(pages: DataFrame) -> DataFrame:
         category.alias("category"),
         cat.variant_slug(label).alias("variant"), label.alias("variant_label"),
         F.coalesce("rarity", F.lit("")).alias("rarity"),
-        cat.print_origin(set_code, set_name).alias("origin"),
+        F.lit(None).cast("string").alias("origin"),
         F.coalesce("image_large", "image_medium").alias("image_url"),
         absent_id(F.col("tcgplayer_id")).alias("tcgplayer_id"),
         cat.catalog_source_ref(F.col("tcgplayer_id"), F.col("item_id")).alias("source_ref"),
         F.col("market_price").alias("price"),
         F.when(~is_card, cat.product_type(F.col("sealed_type"))).alias("product_type"),
-        "item_id")
+        "item_id").withColumn("origin", cat.print_origin("set_code", "set_name"))
 
 
 def catalog_normalize(pages: DataFrame) -> DataFrame:
@@ -130,6 +132,7 @@ def feed_dedup(accepted: DataFrame, key: str = "source_ref") -> DataFrame:
             .select("run_id", "page", "key_value", "pos"))
 
 
+@shared_plan
 def page_window(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Per run: the pages a sync call would process, and why the walk ended.
 
@@ -160,6 +163,7 @@ def page_window(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     return per_run.withColumn("last_page", last)
 
 
+@shared_plan
 def chosen_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The (run, page) pairs a sync call would process, with kind, item count and last flag."""
     window = page_window(pages, max_pages).select("run_id", "start_page", "last_page")
@@ -172,6 +176,7 @@ def chosen_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
                     (F.col("page") == F.col("last_page")).alias("last")))
 
 
+@shared_plan
 def run_order(pages: DataFrame) -> DataFrame:
     """Per run, its place in apply order: its least ``fetched_at``, then its id."""
     return pages.groupBy("run_id").agg(F.min("fetched_at").alias("run_started"))
@@ -292,7 +297,7 @@ def print_origin_classify_job(spark: SparkSession, root: str) -> DataFrame:
     set_code = F.coalesce(blank_to_null(F.col("set_code")), F.lit("MISC"))
     set_name = F.coalesce(blank_to_null(F.col("set_name")), set_code)
     pairs = items.select(set_code.alias("set_code"), set_name.alias("set_name")).distinct()
-    return pairs.select("set_code", "set_name", cat.print_origin(F.col("set_code"), F.col("set_name")).alias("origin"))
+    return pairs.select("set_code", "set_name", cat.print_origin("set_code", "set_name").alias("origin"))
 
 
 def taxonomy_map_job(spark: SparkSession, root: str) -> DataFrame:

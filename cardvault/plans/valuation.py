@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cardvault.operators.latest import newest_per_group, newest_where
 from cardvault.plans import views
 from cardvault.sources.tables import Tables
+from cardvault.plans.memo import shared_plan
 
 DEFAULT_RATE = 0.92
 MONEY = "decimal(12,2)"
@@ -41,6 +42,7 @@ def euro_value(unit_price: Column, quantity: Column, rate: float) -> Column:
     return F.round(unit_price * quantity.cast("decimal(10,0)") * _rate(rate), 2).cast(MONEY)
 
 
+@shared_plan
 def reference_prices_both(prices: DataFrame) -> DataFrame:
     """Per printing: the three newest reference prices in any currency and in USD only."""
     slotted = views.price_context_filter(prices.filter(F.col("printing_id").isNotNull()))
@@ -53,6 +55,7 @@ def reference_prices_both(prices: DataFrame) -> DataFrame:
     return slotted.groupBy("printing_id").agg(*aggs)
 
 
+@shared_plan
 def _held(items, printings, cards, sets, source="OJA") -> DataFrame:
     held = views.collection_by_source(items, source).select(
         F.col("id").alias("item_id"), "printing_id", "quantity", "is_graded", "grading_company", "grade")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cardvault.operators.latest import newest_per_group, newest_where, oldest_per_group
 from cardvault.sources.tables import Tables
+from cardvault.plans.memo import shared_plan
 
 LANGUAGES = ["JP", "EN", "FR", "CN"]
 
@@ -44,6 +45,7 @@ def price_context_filter(prices: DataFrame) -> DataFrame:
         "grading_company", "grade", "price", "currency", "captured_at")
 
 
+@shared_plan
 def reference_prices(prices: DataFrame) -> DataFrame:
     """Newest raw JP, raw EN and PSA 10 price per printing, in one shuffle.
 
@@ -67,6 +69,7 @@ def latest_reference_prices(printings: DataFrame, prices: DataFrame) -> DataFram
             .select("printing_id", "price_jp", "price_en", "price_psa10"))
 
 
+@shared_plan
 def printing_image_fallback(printings: DataFrame) -> DataFrame:
     """Every printing with an image: its own, else the earliest-created sibling's that has one.
 

@@ -57,7 +57,7 @@ ORIGIN_CASES = [
 @pytest.mark.parametrize("code,name,origin", ORIGIN_CASES)
 def test_print_origin(spark, code, name, origin):
     df = spark.createDataFrame([(code, name)], "c string, n string")
-    assert df.select(cat.print_origin(F.col("c"), F.col("n"))).first()[0] == origin
+    assert df.select(cat.print_origin("c", "n")).first()[0] == origin
 
 
 CODE_CASES = [
