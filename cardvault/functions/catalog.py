@@ -9,33 +9,45 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardvault.functions.text import WS, absent_id, trim_ws
+from cardvault.functions.text import WS, absent_id
 
 # A parenthesised group: '(' then one or more characters other than ')' then ')'.
 PAREN_GROUP = r"\(([^)]+)\)"
 ALL_DIGITS = r"^[0-9]+\z"
 
 
-def name_groups(name: Column) -> Column:
-    """Trimmed inner texts of the name's parenthesised groups, left to right."""
-    return F.transform(F.regexp_extract_all(F.coalesce(name, F.lit("")), F.lit(PAREN_GROUP), 1), trim_ws)
+def trim_sql(x: str) -> str:
+    """SQL text stripping white space (Unicode spaces and BOMs included) from both ends."""
+    return f"regexp_replace({x}, r'^{WS}+|{WS}+$', '')"
 
 
-def variant_label(name: Column) -> Column:
-    """The last trimmed group that is not only ASCII digits (an empty group qualifies)."""
-    kept = F.filter(name_groups(name), lambda g: ~g.rlike(ALL_DIGITS))
-    return F.try_element_at(kept, F.lit(-1))
+def variant_label_sql(name: str) -> str:
+    """SQL text: the last trimmed parenthesised group not only made of ASCII digits."""
+    groups = f"transform(regexp_extract_all(coalesce({name}, ''), r'{PAREN_GROUP}', 1), g -> {trim_sql('g')})"
+    return f"try_element_at(filter({groups}, g -> NOT g rlike r'{ALL_DIGITS}'), -1)"
 
 
-def clean_name(name: Column) -> Column:
-    """The name without any '(...)' run and the white space before it, trimmed."""
-    return trim_ws(F.regexp_replace(F.coalesce(name, F.lit("")), rf"{WS}*\([^)]*\)", ""))
+def clean_name_sql(name: str) -> str:
+    """SQL text: the name without any '(...)' run and the white space before it, trimmed."""
+    return trim_sql(f"regexp_replace(coalesce({name}, ''), r'{WS}*\\([^)]*\\)', '')")
 
 
-def variant_slug(label: Column) -> Column:
-    """Lower-cased label with runs outside a-z0-9 turned into '_', ends stripped; else 'normal'."""
-    slug = F.regexp_replace(F.regexp_replace(F.lower(label), "[^a-z0-9]+", "_"), "^_+|_+$", "")
-    return F.coalesce(F.nullif(slug, F.lit("")), F.lit("normal"))
+def variant_slug_sql(label: str) -> str:
+    """SQL text: lower-cased label, runs outside a-z0-9 as '_', ends stripped; else 'normal'."""
+    return (f"coalesce(nullif(regexp_replace(regexp_replace(lower({label}), '[^a-z0-9]+', '_'), "
+            f"'^_+|_+$', ''), ''), 'normal')")
+
+
+def variant_label(name: str) -> Column:
+    return F.expr(variant_label_sql(name))
+
+
+def clean_name(name: str) -> Column:
+    return F.expr(clean_name_sql(name))
+
+
+def variant_slug(label: str) -> Column:
+    return F.expr(variant_slug_sql(label))
 
 
 # Print-origin rules, tried in this order; the first match wins. Keywords are

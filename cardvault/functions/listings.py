@@ -37,8 +37,9 @@ def listing_label(product_name: Column) -> Column:
     return F.nullif(F.regexp_extract(F.coalesce(product_name, F.lit("")), BRACKET_GROUP, 1), F.lit(""))
 
 
-def listing_variant(product_name: Column) -> Column:
-    return variant_slug(listing_label(product_name))
+def listing_variant(label: str) -> Column:
+    """Variant slug of the named label column."""
+    return variant_slug(label)
 
 
 def listing_tcg_id(tcg_id: Column) -> Column:

@@ -32,13 +32,13 @@ BACKFILL_SOURCE = "PRICECHARTING"
 def listing_rows(responses: DataFrame) -> DataFrame:
     """Every listing with its derived language, label, variant, marketplace id and reference."""
     rows = price_feed_scan(responses, with_error=True)
-    return rows.select(
+    labelled = rows.select(
         "*",
         lst.listing_language(F.col("console_name")).alias("language"),
         lst.listing_label(F.col("product_name")).alias("variant_label"),
-        lst.listing_variant(F.col("product_name")).alias("variant"),
         lst.listing_tcg_id(F.col("tcg_id")).alias("tcg_key"),
         listing_source_ref(F.col("listing_id")).alias("source_ref"))
+    return labelled.withColumn("variant", lst.listing_variant("variant_label"))
 
 
 @shared_plan
@@ -302,11 +302,11 @@ def price_sync_report_job(spark: SparkSession, root: str) -> DataFrame:
 def variant_normalize_job(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct variant label from catalog names and listing names, with its slug."""
     t = Tables(spark, root)
-    from_catalog = catalog_feed_scan(t.catalog_page).select(variant_label(F.col("name")).alias("variant_label"))
+    from_catalog = catalog_feed_scan(t.catalog_page).select(variant_label("name").alias("variant_label"))
     from_listings = price_feed_scan(t.price_response).select(
         lst.listing_label(F.col("product_name")).alias("variant_label"))
     labels = from_catalog.unionByName(from_listings).distinct()
-    return labels.select("variant_label", variant_slug(F.col("variant_label")).alias("variant"))
+    return labels.select("variant_label", variant_slug("variant_label").alias("variant"))
 
 
 def source_ref_assign_job(spark: SparkSession, root: str) -> DataFrame:

@@ -25,35 +25,47 @@ STAGED_COLUMNS = ["run_id", "kind", "page", "pos", "fetched_at", "set_code", "se
                   "tcgplayer_id", "source_ref", "price", "product_type"]
 
 
+def _absent_id_sql(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL OR {x} IN ('', '0') THEN CAST(NULL AS STRING) ELSE {x} END"
+
+
+def _map_sql(table: dict[str, str]) -> str:
+    return "map(" + ", ".join(f"'{k}', '{v}'" for k, v in table.items()) + ")"
+
+
 @shared_plan
 def staged_items(pages: DataFrame) -> DataFrame:
     """Catalog items of good pages (status 200) flattened into the staged columns.
 
     Also keeps ``item_id`` (the feed's own id), which the validity rules need.
+    Written as one SQL select list so the whole stage is one projection.
     """
     items = catalog_feed_scan(pages.filter(F.col("status") == 200))
-    set_code = F.coalesce(blank_to_null(F.col("set_code")), F.lit("MISC"))
-    set_name = F.coalesce(blank_to_null(F.col("set_name")), set_code)
-    label = cat.variant_label(F.col("name"))
-    clean = cat.clean_name(F.col("name"))
-    is_card = F.col("kind") == "card"
-    category = F.when(is_card, F.coalesce(cat.card_category(F.col("card_type")), F.lit("")))
-    return items.select(
+    card_category = f"CASE WHEN card_type IS NOT NULL THEN try_element_at({_map_sql(cat.CARD_CATEGORIES)}, card_type) END"
+    sealed = f"coalesce(CASE WHEN sealed_type IS NOT NULL THEN try_element_at({_map_sql(cat.SEALED_TYPES)}, sealed_type) END, 'OTHER')"
+    tcg = _absent_id_sql("tcgplayer_id")
+    first = items.selectExpr(
         "run_id", "kind", "page", "pos", "fetched_at",
-        set_code.alias("set_code"), set_name.alias("set_name"),
-        F.coalesce("set_release_date", F.lit("")).alias("release_date"),
-        blank_to_null(F.col("code")).alias("number"),
-        F.when(is_card, F.coalesce(blank_to_null(clean), F.col("code"))).otherwise(F.col("name")).alias("card_name"),
-        category.alias("category"),
-        cat.variant_slug(label).alias("variant"), label.alias("variant_label"),
-        F.coalesce("rarity", F.lit("")).alias("rarity"),
-        F.lit(None).cast("string").alias("origin"),
-        F.coalesce("image_large", "image_medium").alias("image_url"),
-        absent_id(F.col("tcgplayer_id")).alias("tcgplayer_id"),
-        cat.catalog_source_ref(F.col("tcgplayer_id"), F.col("item_id")).alias("source_ref"),
-        F.col("market_price").alias("price"),
-        F.when(~is_card, cat.product_type(F.col("sealed_type"))).alias("product_type"),
-        "item_id").withColumn("origin", cat.print_origin("set_code", "set_name"))
+        "coalesce(nullif(set_code, ''), 'MISC') AS set_code",
+        "coalesce(nullif(set_name, ''), nullif(set_code, ''), 'MISC') AS set_name",
+        "coalesce(set_release_date, '') AS release_date",
+        "nullif(code, '') AS number",
+        f"CASE WHEN kind = 'card' THEN coalesce(nullif({cat.clean_name_sql('name')}, ''), code) ELSE name END AS card_name",
+        f"CASE WHEN kind = 'card' THEN coalesce({card_category}, '') END AS category",
+        f"{cat.variant_label_sql('name')} AS variant_label",
+        "coalesce(rarity, '') AS rarity",
+        "coalesce(image_large, image_medium) AS image_url",
+        f"{tcg} AS tcgplayer_id",
+        f"CASE WHEN {tcg} IS NOT NULL THEN concat('tcgplayer:', {tcg}) "
+        "WHEN item_id IS NOT NULL AND item_id <> '' THEN concat('apitcg:', item_id) END AS source_ref",
+        "market_price AS price",
+        f"CASE WHEN kind <> 'card' THEN {sealed} END AS product_type",
+        "item_id")
+    return first.selectExpr(
+        "run_id", "kind", "page", "pos", "fetched_at", "set_code", "set_name", "release_date", "number",
+        "card_name", "category", f"{cat.variant_slug_sql('variant_label')} AS variant", "variant_label", "rarity",
+        f"{cat.print_origin_sql('set_code', 'set_name')} AS origin",
+        "image_url", "tcgplayer_id", "source_ref", "price", "product_type", "item_id")
 
 
 def catalog_normalize(pages: DataFrame) -> DataFrame:
@@ -87,24 +99,23 @@ def typed_rows(valid: DataFrame) -> DataFrame:
     rejects the row; the first reason in that order is kept. Accepted rows have
     a null reason.
     """
-    date_text = F.col("release_date")
-    price_text = blank_to_null(trim_ws(F.col("price")))
-    date = coerce_date(date_text)
-    price = coerce_price(price_text)
-    bad_date = (date_text != "") & date.isNull()
-    bad_price = price_text.isNotNull() & price.isNull()
-    no_id = F.col("tcgplayer_id").isNull() & (F.col("item_id").isNull() | (F.col("item_id") == ""))
-    no_name = (F.col("kind") != "card") & (F.col("card_name").isNull() | (F.col("card_name") == ""))
-    reason = (F.when(bad_date, "bad_date").when(bad_price, "bad_price").when(no_id, "no_id")
-              .when(no_name, "no_name"))
+    price_text = f"nullif({cat.trim_sql('price')}, '')"
+    date = f"CASE WHEN release_date rlike r'{FULL_DATE}' THEN try_cast(substring(release_date, 1, 10) AS DATE) END"
+    price = (f"CASE WHEN {price_text} rlike r'{PLAIN_DECIMAL}' "
+             f"THEN try_cast(round(try_cast({price_text} AS DECIMAL(38,12)), 2) AS DECIMAL(12,2)) END")
+    step = valid.selectExpr("*", f"{date} AS __date", f"{price_text} AS __price_text", f"{price} AS __price")
+    reason = ("CASE WHEN release_date <> '' AND __date IS NULL THEN 'bad_date' "
+              "WHEN __price_text IS NOT NULL AND __price IS NULL THEN 'bad_price' "
+              "WHEN tcgplayer_id IS NULL AND (item_id IS NULL OR item_id = '') THEN 'no_id' "
+              "WHEN kind <> 'card' AND (card_name IS NULL OR card_name = '') THEN 'no_name' END")
     typed = {
-        "release_date": F.when(date_text != "", date),
-        "price": price,
-        "category": blank_to_null(F.col("category")),
-        "rarity": blank_to_null(F.col("rarity")),
+        "release_date": "CASE WHEN release_date <> '' THEN __date END",
+        "price": "__price",
+        "category": "nullif(category, '')",
+        "rarity": "nullif(rarity, '')",
     }
-    cols = [typed[c].alias(c) if c in typed else F.col(c) for c in valid.columns]
-    return valid.select(*cols, reason.alias("reject_reason"))
+    cols = [f"{typed[c]} AS {c}" if c in typed else f"`{c}`" for c in valid.columns]
+    return step.selectExpr(*cols, f"{reason} AS reject_reason")
 
 
 def feed_type_coerce(pages: DataFrame) -> DataFrame:
@@ -288,8 +299,8 @@ def catalog_page_window_job(spark: SparkSession, root: str) -> DataFrame:
 
 def card_name_parse_job(spark: SparkSession, root: str) -> DataFrame:
     items = catalog_feed_scan(Tables(spark, root).catalog_page)
-    return items.select("run_id", "page", "pos", "name", cat.clean_name(F.col("name")).alias("clean_name"),
-                        cat.variant_label(F.col("name")).alias("variant_label"))
+    return items.select("run_id", "page", "pos", "name", cat.clean_name("name").alias("clean_name"),
+                        cat.variant_label("name").alias("variant_label"))
 
 
 def print_origin_classify_job(spark: SparkSession, root: str) -> DataFrame:

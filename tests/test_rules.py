@@ -35,8 +35,8 @@ NAME_CASES = [
 @pytest.mark.parametrize("name,clean,label,variant", NAME_CASES)
 def test_name_parse(spark, name, clean, label, variant):
     df = spark.createDataFrame([(name,)], "name string")
-    row = df.select(cat.clean_name(F.col("name")), cat.variant_label(F.col("name")),
-                    cat.variant_slug(cat.variant_label(F.col("name")))).first()
+    row = df.select(cat.clean_name("name"), cat.variant_label("name").alias("label")).select(
+        "*", cat.variant_slug("label")).first()
     assert tuple(row) == (clean, label, variant)
 
 
