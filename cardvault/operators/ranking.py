@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardvault.session import checkpoint_root
+
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """``df`` with a 1-based position in ``order`` over the whole table.
@@ -23,6 +25,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     to be deterministic. The sorted rows are checkpointed so both passes over
     them see one partitioning.
     """
+    checkpoint_root(df.sparkSession)
     sorted_rows = (df.sort(*order)
                    .withColumn("__pid", F.spark_partition_id())
                    .withColumn("__mono", F.monotonically_increasing_id()))
