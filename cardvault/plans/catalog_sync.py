@@ -221,6 +221,20 @@ def sealed_price_append(pages: DataFrame, products: DataFrame, sets: DataFrame)
         F.col("fetched_at").alias("captured_at"))
 
 
+def write_full_sync(spark: SparkSession, root: str, out_root: str, pages: DataFrame | None = None) -> DataFrame:
+    """Card sync, then sealed sync on the card sync's tables; returns both runs' reports.
+
+    Sets named by card pages are merged first, so a sealed page never fills a
+    set's release date that a card page set. Card outputs go to
+    ``out_root/card``, final tables to ``out_root/sealed``.
+    """
+    out = out_root.rstrip("/")
+    cards = write_catalog_sync(spark, root, f"{out}/card", "card", pages=pages)
+    chained = {name: f"{out}/card" for name in ("card_set", "card", "card_printing", "price_point")}
+    sealed = write_catalog_sync(spark, root, f"{out}/sealed", "sealed", pages=pages, overrides=chained)
+    return cards.unionByName(sealed)
+
+
 def catalog_sync_report(pages, max_pages: int = MAX_PAGES) -> DataFrame:
     """One row per landed run, as a sync call would report it."""
     run = pages if isinstance(pages, CatalogRun) else CatalogRun(pages, max_pages)
@@ -261,7 +275,7 @@ def _replace_rows(table: DataFrame, merged: DataFrame, key: str) -> DataFrame:
 
 
 def write_catalog_sync(spark: SparkSession, root: str, out_root: str, kind: str = "card",
-                       run_ts=None) -> DataFrame:
+                       run_ts=None, pages: DataFrame | None = None, overrides=None) -> DataFrame:
     """One sync of every landed page of ``kind``: quarantine, merges, price append and report.
 
     Writes new tables under ``out_root`` (inputs are never overwritten in
@@ -269,14 +283,16 @@ def write_catalog_sync(spark: SparkSession, root: str, out_root: str, kind: str
     ``card_set`` and ``card``/``card_printing`` or ``product`` tables with
     untouched rows included, ``price_point`` with the new prices appended
     (price ids hash run, page and key, so a replayed page adds none), and
-    ``catalog_sync_report``. Returns the report.
+    ``catalog_sync_report``. Returns the report. ``pages`` replaces the landed
+    pages of ``root``; ``overrides`` reads named state tables from other roots.
     """
     from cardvault.sources.tables import table_conform
 
-    t = Tables(spark, root)
+    t = Tables(spark, root, overrides)
     out = out_root.rstrip("/")
     run_ts = run_ts if run_ts is not None else F.current_timestamp()
-    run = CatalogRun(t.catalog_page.filter(F.col("kind") == kind))
+    landed = pages if pages is not None else t.catalog_page
+    run = CatalogRun(landed.filter(F.col("kind") == kind))
     try:
         run.typed.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
             f"{out}/quarantine.parquet")

@@ -105,16 +105,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Tables:
     """Lazy access to the stored tables under one root: ``Tables(spark, root).card``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root
+        self.overrides = dict(overrides or {})
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_DDL:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = read_table(self.spark, self.overrides.get(name, self.root), name)
         return self._cache[name]
 
 

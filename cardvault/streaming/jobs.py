@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardvault.plans.backfill import price_backfill
-from cardvault.plans.catalog_sync import catalog_sync_report
+from cardvault.plans.catalog_sync import catalog_sync_report, write_full_sync
 from cardvault.plans.views import PRICE_LATEST_COLUMNS
 from cardvault.session import scratch_dir, use_utc
 from cardvault.sources.tables import Tables, table_schema
@@ -48,11 +48,18 @@ def landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
     return spark.read.schema(table_schema(name)).parquet(landing).drop("batch")
 
 
-def run_catalog_sync_stream(spark: SparkSession, root: str, work: str) -> DataFrame:
-    """Land catalog pages from ``root`` into ``work`` and report every run over all landed pages."""
+def run_catalog_sync_stream(spark: SparkSession, root: str, work: str, out_root: str | None = None) -> DataFrame:
+    """Land catalog pages from ``root`` into ``work`` and report every run over all landed pages.
+
+    With ``out_root``, also writes the card and sealed syncs' tables over
+    everything landed (see :func:`cardvault.plans.catalog_sync.write_full_sync`).
+    """
     query = land(table_stream(spark, root, "catalog_page"), f"{work}/landing", f"{work}/checkpoint")
     query.awaitTermination()
-    return catalog_sync_report(landed(spark, f"{work}/landing", "catalog_page"))
+    pages = landed(spark, f"{work}/landing", "catalog_page")
+    if out_root is not None:
+        return write_full_sync(spark, root, out_root, pages=pages)
+    return catalog_sync_report(pages)
 
 
 def run_price_backfill_stream(spark: SparkSession, root: str, work: str) -> DataFrame:

@@ -37,6 +37,23 @@ def test_catalog_stream_restart_equals_batch(spark, small_root, tmp_path):
     assert landed == read_table(spark, small_root, "catalog_page").count()
 
 
+def test_catalog_stream_writes_the_batch_tables(spark, small_root, tmp_path):
+    src = str(tmp_path / "in")
+    split_copy(small_root, src, "catalog_page", 3)
+    for name in ("card_set", "card", "card_printing", "product", "price_point"):
+        shutil.copy(os.path.join(small_root, f"{name}.parquet"), os.path.join(src, f"{name}.parquet"))
+    streamed = str(tmp_path / "streamed")
+    jobs.run_catalog_sync_stream(spark, src, str(tmp_path / "work"), out_root=streamed)
+    batch = str(tmp_path / "batch")
+    catalog_sync.write_full_sync(spark, small_root, batch)
+    cols = {"card_set": ["id", "code", "name", "release_date"], "product": ["id", "product_type", "name"],
+            "price_point": ["id", "printing_id", "product_id", "price", "captured_at"]}
+    for name, keep in cols.items():
+        a = spark.read.parquet(f"{streamed}/sealed/{name}.parquet").select(*keep)
+        b = spark.read.parquet(f"{batch}/sealed/{name}.parquet").select(*keep)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
 def test_price_latest_stream_equals_batch(spark, small_root, tmp_path):
     src = str(tmp_path / "in")
     split_copy(small_root, src, "price_point", 3)
