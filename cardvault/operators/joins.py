@@ -1,0 +1,37 @@
+"""Broadcast joins behind a checked size bound.
+
+A broadcast ships one side of a join whole to every executor, so it is only
+safe for a side whose size is known to stay small. Dimension tables such as
+the set catalog stay small in practice, but that is a property of the data,
+not a promise: here the bound is checked before the hint is given, and a side
+that outgrows it is joined by a shuffle instead (adaptive execution may still
+broadcast it if it turns out small at run time).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cardvault.plans.memo import shared_plan
+
+DIMENSION_ROWS = 200_000
+"""Most rows a side may have to be broadcast; a few narrow columns of this many rows are a few MB."""
+
+
+@shared_plan
+def at_most_rows(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    Counts over ``limit(max_rows + 1)``, so Spark stops reading once the bound
+    is passed; a streaming frame is never reported as bounded.
+    """
+    if df.isStreaming:
+        return False
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, *cols: str | Column, max_rows: int = DIMENSION_ROWS) -> DataFrame:
+    """``df`` (projected to ``cols`` if given) marked for broadcast only if it has at most ``max_rows`` rows."""
+    side = df.select(*cols) if cols else df
+    return F.broadcast(side) if at_most_rows(df, max_rows) else side

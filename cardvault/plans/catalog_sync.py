@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardvault.operators.joins import bounded_broadcast
 from cardvault.operators.merge import fold_by_key, stable_id
 from cardvault.plans.feeds import MAX_PAGES, CatalogRun, applied_rows
 from cardvault.sources.tables import Tables, table_conform
@@ -81,7 +82,7 @@ def _merged_sets(pages, sets: DataFrame, kind: str) -> DataFrame:
 
 
 def _set_codes(sets: DataFrame) -> DataFrame:
-    return F.broadcast(sets.select(F.col("id").alias("set_id"), F.col("code").alias("set_code")))
+    return bounded_broadcast(sets, F.col("id").alias("set_id"), F.col("code").alias("set_code"))
 
 
 def card_upsert(pages, cards: DataFrame, sets: DataFrame) -> DataFrame:
@@ -263,7 +264,7 @@ def catalog_key_resolve(pages, cards: DataFrame, sets: DataFrame) -> DataFrame:
     run = CatalogRun.of(pages)
     rows = run.typed.filter((F.col("kind") == "card") & F.col("reject_reason").isNull())
     c = cards.select(F.col("number"), F.col("id").alias("card_id"))
-    s = F.broadcast(sets.select(F.col("code").alias("set_code"), F.col("id").alias("set_id")))
+    s = bounded_broadcast(sets, F.col("code").alias("set_code"), F.col("id").alias("set_id"))
     return rows.join(c, "number").join(s, "set_code").select("run_id", "page", "pos", "number", "set_code",
                                                                 "card_id", "set_id")
 
@@ -300,7 +301,7 @@ def write_catalog_sync(spark: SparkSession, root: str, out_root: str, kind: str
         table_conform(sets, "card_set", run_ts).write.mode("overwrite").parquet(f"{out}/card_set.parquet")
         if kind == "card":
             new_sets = spark.read.parquet(f"{out}/card_set.parquet")
-            codes = F.broadcast(new_sets.select(F.col("code").alias("set_code"), F.col("id").alias("set_id")))
+            codes = bounded_broadcast(new_sets, F.col("code").alias("set_code"), F.col("id").alias("set_id"))
             cards = card_upsert(run, t.card, t.card_set).join(codes, "set_code", "left")
             card_rows = cards.join(t.card.select("id", "colors", "card_type", "created_at"), "id", "left")
             card_rows = table_conform(card_rows.withColumn("created_at", F.coalesce("created_at", run_ts)), "card", run_ts)
