@@ -32,6 +32,7 @@ JOBS = {
     "price_coverage": analytics.price_coverage_job,
     "stale_prices": analytics.stale_prices_job,
     "price_monthly_series": analytics.price_monthly_series_job,
+    "price_change_alerts": analytics.price_change_alerts_job,
     "price_replay_dedup": analytics.price_replay_dedup_job,
     "language_coverage": analytics.language_coverage_job,
     "price_quantiles_approx": analytics.price_quantiles_approx_job,

@@ -8,6 +8,7 @@ heavily traded printing from loading a single reducer.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,10 +162,51 @@ def stale_prices_job(spark: SparkSession, root: str) -> DataFrame:
     return stale_prices(Tables(spark, root).price_point)
 
 
+PRICE_CHANGE_SHARE = Decimal("0.2")
+"""Default alert level: the newest price differs from the previous one by more than 20 %."""
+
+
+def price_change_alerts(prices: DataFrame, min_share: Decimal = PRICE_CHANGE_SHARE) -> DataFrame:
+    """Price series whose newest observation moved more than ``min_share`` against the one before it.
+
+    A series is one printing in one market, source, grading company, grade and
+    currency; observations are ordered by (captured_at, id). The newest one per
+    series comes from a partially aggregated ``groupBy``. The previous one is the
+    newest among the series' other observations: every observation is joined to
+    its series' newest (adaptive execution splits the join when one series holds
+    many rows) and aggregated again, carrying the newest values through the
+    grouping, so no window ever sorts a whole series in one task. Replayed copies
+    of the newest observation (same id) never count as its previous one. The
+    test is exact decimal arithmetic, ``|new - previous| > min_share * previous``;
+    a series whose previous price is not positive raises no alert. The share is
+    an exact decimal rounded half away from zero to six places.
+    """
+    keys = SERIES_KEYS + ["currency"]
+    obs = prices.filter(F.col("printing_id").isNotNull() & F.col("price").isNotNull()
+                        & F.col("captured_at").isNotNull()).select(*keys, "captured_at", "id", "price")
+    newest = newest_per_group(obs, keys, ["captured_at", "id"], ["captured_at", "id", "price"]).select(
+        *[F.col(k).alias(f"n_{k}") for k in keys], F.col("captured_at").alias("n_at"), F.col("id").alias("n_id"),
+        F.col("price").alias("n_price"))
+    same_series = [obs[k].eqNullSafe(newest[f"n_{k}"]) for k in keys]
+    older = obs.join(newest, same_series).filter(
+        (F.struct("captured_at", "id") < F.struct("n_at", "n_id")) & ~F.col("id").eqNullSafe(F.col("n_id")))
+    pairs = older.groupBy(*keys, "n_at", "n_price").agg(F.max(F.struct("captured_at", "id", "price")).alias("p"))
+    prev = F.col("p.price")
+    moved = (prev > 0) & (F.abs(F.col("n_price") - prev) > F.lit(min_share) * prev)
+    return pairs.filter(moved).select(
+        *keys, prev.alias("previous_price"), F.col("p.captured_at").alias("previous_at"),
+        F.col("n_price").alias("price"), F.col("n_at").alias("captured_at"),
+        F.round((F.col("n_price") - prev) / prev, 6).alias("change_share"))
+
+
 def price_monthly_series_job(spark: SparkSession, root: str) -> DataFrame:
     return price_monthly_series(Tables(spark, root).price_point)
 
 
+def price_change_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_change_alerts(Tables(spark, root).price_point)
+
+
 def price_replay_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     return price_replay_dedup(Tables(spark, root).price_point)
 
