@@ -25,6 +25,7 @@ JOBS = {
     "collection_value": valuation.collection_value_job,
     "collection_summary": valuation.collection_summary_job,
     "collection_value_by_set": valuation.collection_value_by_set_job,
+    "collection_value_history": valuation.collection_value_history_job,
     "catalog_summary": valuation.catalog_summary_job,
     "graded_item_price": valuation.graded_item_price_job,
     "sealed_collection_value": valuation.sealed_collection_value_job,

@@ -14,9 +14,10 @@ carries a hot printing's rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardvault.operators.joins import bounded_broadcast
@@ -59,7 +60,8 @@ def reference_prices_both(prices: DataFrame) -> DataFrame:
 @shared_plan
 def _held(items, printings, cards, sets, source="OJA") -> DataFrame:
     held = views.collection_by_source(items, source).select(
-        F.col("id").alias("item_id"), "printing_id", "quantity", "is_graded", "grading_company", "grade")
+        F.col("id").alias("item_id"), "printing_id", "quantity", "is_graded", "grading_company", "grade",
+        "acquired_date")
     p = printings.select(F.col("id").alias("printing_id"), "card_id", "language")
     c = cards.select(F.col("id").alias("card_id"), "set_id", F.col("number").alias("card_number"))
     s = bounded_broadcast(sets, F.col("id").alias("set_id"), F.col("code").alias("set_code"),
@@ -114,6 +116,59 @@ def collection_value_by_set(items, printings, cards, sets, prices, rate: float =
         F.count_if(F.col("value_eur").isNull()).alias("unpriced"))
 
 
+def collection_value_history(items, printings, cards, sets, prices, rate: float = DEFAULT_RATE) -> DataFrame:
+    """The collection's euro value at the end of each month of the USD reference price history.
+
+    At the end of a month every holding is valued by the rules above with the
+    prices known by then (newest captured before the next month, UTC), counting
+    a holding from the month of its acquisition date (always, when the date is
+    missing). Months run from the first one in which a holding is priced to the
+    last month of the USD reference prices; a month lists its priced lines and
+    copies and their value.
+
+    Prices are first reduced to the newest per printing, slot and month with a
+    partially aggregated ``groupBy``, so a heavily traded printing shrinks to one
+    row per month before any other step. Each monthly price then stays in force
+    until the next month that has one: a window over one printing's months
+    (never more rows than months) finds that month, and ``sequence`` spells out
+    the months in between. Holdings are grouped by printing, PSA 10 flag,
+    quantity and acquisition month -- lines alike in these have the same value
+    each month -- before they meet the monthly prices.
+    """
+    month = F.to_date(F.date_trunc("month", F.col("captured_at")))
+    slotted = views.price_context_filter(prices.filter(F.col("printing_id").isNotNull())).filter(
+        (F.col("currency") == "USD") & F.col("captured_at").isNotNull())
+    monthly = slotted.withColumn("month", month).groupBy("printing_id", "slot", "month").agg(
+        F.max(F.struct("captured_at", "id", "price"))["price"].alias("price"))
+    last_month = monthly.agg(F.max("month")).first()[0]
+    if last_month is None:
+        last_month = dt.date(1970, 1, 1)
+    held = (_held(items, printings, cards, sets)
+            .withColumn("psa10", F.coalesce(is_psa10(), F.lit(False)))
+            .withColumn("since", F.to_date(F.date_trunc("month", F.col("acquired_date"))))
+            .groupBy("printing_id", "psa10", "quantity", "since").agg(F.count(F.lit(1)).alias("lines")))
+    monthly = monthly.join(held.select("printing_id").distinct(), "printing_id", "left_semi")
+    in_force = monthly.withColumn("until", F.coalesce(
+        F.date_add(F.lead("month").over(Window.partitionBy("printing_id", "slot").orderBy("month")), -1),
+        F.lit(last_month)))
+    grid = (in_force.select("printing_id", "slot", "price",
+                            F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+            .groupBy("printing_id", "month").agg(
+                *[F.max(F.when(F.col("slot") == slot, F.col("price"))).alias(f"usd_{slot}")
+                  for slot in ("jp", "en", "psa10")]))
+    rows = held.join(grid, "printing_id").filter(F.col("since").isNull() | (F.col("since") <= F.col("month")))
+    unit = F.when(F.col("psa10") & F.col("usd_psa10").isNotNull(), F.col("usd_psa10")).otherwise(
+        F.coalesce("usd_jp", "usd_en")).cast(MONEY)
+    priced = rows.withColumn("line_value", euro_value(unit, F.col("quantity"), rate)).filter(
+        F.col("line_value").isNotNull())
+    return priced.groupBy("month").agg(
+        F.sum("lines").alias("priced_lines"),
+        F.coalesce(F.sum(F.col("lines") * F.col("quantity").cast("bigint")), F.lit(0).cast("bigint")).alias(
+            "priced_copies"),
+        F.sum(F.col("line_value") * F.col("lines").cast("decimal(20,0)")).cast("decimal(22,2)").alias("value_eur"),
+    ).select("month", F.last_day("month").alias("month_end"), "priced_lines", "priced_copies", "value_eur")
+
+
 def catalog_summary(sets, cards, printings, prices) -> DataFrame:
     """Row counts of sets, cards, printings and price points, every row counted."""
     one = [sets.agg(F.count(F.lit(1)).alias("sets")), cards.agg(F.count(F.lit(1)).alias("cards")),
@@ -164,6 +219,10 @@ def collection_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return collection_summary(*_card_args(Tables(spark, root)))
 
 
+def collection_value_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return collection_value_history(*_card_args(Tables(spark, root)))
+
+
 def collection_value_by_set_job(spark: SparkSession, root: str) -> DataFrame:
     return collection_value_by_set(*_card_args(Tables(spark, root)))
 
