@@ -6,8 +6,8 @@ timestamp) is defined in UTC, so jobs pin the session time zone to UTC.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -61,12 +61,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty sub-folder of the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    if root.startswith("/") or root.startswith("file:"):
-        local = root[len("file:"):] if root.startswith("file:") else root
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+    """The path of a new sub-folder of the checkpoint root for one run of a job; its first writer creates it."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
