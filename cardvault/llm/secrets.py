@@ -38,7 +38,7 @@ KNOWN = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 RANDOM = "random"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 # From the smallest alphabet to the largest.
 ALPHABETS = {
     "hex": "0123456789abcdef",

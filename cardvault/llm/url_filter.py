@@ -16,18 +16,17 @@ may be larger than a task's memory.
 from __future__ import annotations
 
 import hashlib
-import os
-import tempfile
 from collections.abc import Iterable, Sequence
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from cardvault.llm.columns import add_column
+from cardvault.session import scratch_dir
 
 ALLOW, BLOCK = "allow", "block"
 # Verdict, host and path of the rules that crawled pages are judged by.
@@ -73,19 +72,18 @@ class DigestArray:
         self.texts = np.memmap(path, np.uint8, "r", at + count, (size,)) if size else np.zeros(0, np.uint8)
 
     @staticmethod
-    def write(rules: Iterable[tuple[str, str, str]], path: str) -> None:
-        """Later rules replace earlier ones of the same host and path."""
+    def content(rules: Iterable[tuple[str, str, str]]) -> bytes:
+        """The file for some rules; later rules replace earlier ones of the same host and path."""
         verdicts = {_key(host.translate(_UPPER), start): verdict for verdict, host, start in rules}
         lengths = sorted({len(start) for _, _, start in rules})
         rows = sorted((xxhash.xxh64_intdigest(key), key, verdict == BLOCK) for key, verdict in verdicts.items())
-        texts = b"".join(key for _, key, _ in rows)
-        with open(path, "wb") as file:
-            np.array([len(rows), len(lengths), len(texts)], np.uint64).tofile(file)
-            np.array([digest for digest, _, _ in rows], np.uint64).tofile(file)
-            np.cumsum([0, *(len(key) for _, key, _ in rows)], dtype=np.uint64).tofile(file)
-            np.array(lengths, np.uint64).tofile(file)
-            np.array([block for _, _, block in rows], np.uint8).tofile(file)
-            file.write(texts)
+        return b"".join([
+            np.array([len(rows), len(lengths), sum(len(key) for _, key, _ in rows)], np.uint64).tobytes(),
+            np.array([digest for digest, _, _ in rows], np.uint64).tobytes(),
+            np.cumsum([0, *(len(key) for _, key, _ in rows)], dtype=np.uint64).tobytes(),
+            np.array(lengths, np.uint64).tobytes(),
+            np.array([block for _, _, block in rows], np.uint8).tobytes(),
+            *(key for _, key, _ in rows)])
 
     def find(self, keys: list[bytes]) -> np.ndarray:
         """The place of each key among the rules, or -1."""
@@ -125,10 +123,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], *, url:
     content = hashlib.sha256(repr(list(rules)).encode()).hexdigest()[:20]
     name = f"url-rules-{content}.bin"
     context = pages.sparkSession.sparkContext
-    if not any(name in quote(file) for file in context.listFiles):
-        path = os.path.join(tempfile.mkdtemp(prefix="url-rules-"), name)
-        DigestArray.write(rules, path)
-        context.addFile(path)
+    if not any(file.endswith(name) for file in context.listFiles):
+        folder = scratch_dir(pages.sparkSession, "url-rules")
+        store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
+        with store.open_output_stream(f"{root}/{name}") as file:
+            file.write(DigestArray.content(rules))
+        context.addFile(f"{folder}/{name}")
 
     def make():
         known = DigestArray(SparkFiles.get(name))
