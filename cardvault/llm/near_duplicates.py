@@ -10,11 +10,13 @@ sketches, so similar documents meet in the inverted lists of retained values.
    share at least a known number of retained values, so they also share one among
    the rarest few of each; only these stay in the lists. Text that very many
    documents have in common therefore makes no candidates by itself.
-3. In each list every member is compared with one pivot. A large group of near
-   copies is so linked by as many pairs as it has members, not by all its pairs.
-4. Members of a list that are not yet in one group are then compared with each
-   other. Since 1 - J is a metric, only members about equally far from the pivot
-   can be similar, which leaves out a pivot's group and strangers to it.
+3. In each list every member is compared with one pivot, the member whose values
+   are the most common. A large group of near copies is so linked by as many pairs
+   as it has members, not by all its pairs.
+4. Members of a list that are not in the pivot's group are then compared with the
+   others. Shingles that no other such set has can't be shared, so their number
+   bounds a pair's similarity; near copies that differ too much from one another
+   are told apart by that number alone.
 5. A pair counts only if its estimate from the union's sketch is high enough and
    the similarity of the full sets, computed exactly, reaches the threshold.
 
@@ -107,7 +109,10 @@ def _least_shared(n: Column, percent: int) -> Column:
 
 
 def _inverted_lists(classes: DataFrame, percent: int, folder: str) -> DataFrame:
-    """The retained values by which a class can meet a similar one: ``value, set_id, n``."""
+    """The retained values by which a class can meet a similar one: ``value, set_id, n``.
+
+    ``centre`` says how common the class's values are.
+    """
     spark = classes.sparkSession
     values = classes.select("set_id", "n", F.explode("sketch").alias("value"))
     values.groupBy("value").agg(F.count("*").alias("members")).filter("members > 1").write.parquet(f"{folder}/shared")
@@ -118,7 +123,8 @@ def _inverted_lists(classes: DataFrame, percent: int, folder: str) -> DataFrame:
     places = retained - _least_shared(F.col("n"), percent) + 1 - (retained - F.count("*").over(own))
     return (shared.withColumn("places", places).filter("places > 0")
             .withColumn("place", F.row_number().over(own.orderBy("members", "value")))
-            .filter("place <= places").select("value", "set_id", "n"))
+            .withColumn("centre", F.sum("members").over(own))
+            .filter("place <= places").select("value", "set_id", "n", "centre"))
 
 
 def _beside(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
@@ -138,11 +144,13 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _beside(likely, sets, "shingles").filter(shared * 100 >= total * percent).select("a", "b")
 
 
-def _exact(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b`` with the exact similarity of their sets."""
-    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return _beside(pairs, sets, "shingles").select(
-        "a", "b", (shared / (F.size("a_shingles") + F.size("b_shingles") - shared)).alias("similarity"))
+def _shareable(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set_id`` and how many of its shingles any other of the ``members`` has too."""
+    shingles = sets.join(members, "set_id", "left_semi").select("set_id", F.explode("shingles").alias("shingle"))
+    alone = shingles.groupBy("shingle").agg(F.count("*").alias("owners"), F.first("set_id").alias("set_id")).filter("owners = 1")
+    return (sets.select("set_id", F.size("shingles").alias("size")).join(members, "set_id", "left_semi")
+            .join(alone.groupBy("set_id").agg(F.count("*").alias("alone")), "set_id", "left")
+            .select("set_id", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shareable")))
 
 
 def _links(classes: DataFrame, documents: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
@@ -161,9 +169,9 @@ def _links(classes: DataFrame, documents: DataFrame, words: int, percent: int, f
     def alike(a: str, b: str) -> Column:
         return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
-    lists.groupBy("value").agg(F.min(F.struct("set_id", "n")).alias("pivot")).select(
+    lists.groupBy("value").agg(F.max(F.struct("centre", "set_id", "n")).alias("pivot")).select(
         "value", F.col("pivot.set_id").alias("pivot"), F.col("pivot.n").alias("pivot_n")).write.parquet(f"{folder}/pivots")
-    starred = lists.join(spark.read.parquet(f"{folder}/pivots"), "value")
+    starred = lists.drop("centre").join(spark.read.parquet(f"{folder}/pivots"), "value")
     stars = starred.filter((F.col("pivot") != F.col("set_id")) & alike("n", "pivot_n")).select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
     _similar(stars, sets, percent).write.parquet(f"{folder}/links/step=1")
     first = spark.read.parquet(f"{folder}/links/step=1")
@@ -175,19 +183,19 @@ def _links(classes: DataFrame, documents: DataFrame, words: int, percent: int, f
     labelled = spark.read.parquet(f"{folder}/labelled")
     labelled.groupBy("value").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least != most").select("value").write.parquet(f"{folder}/open")
     still = labelled.join(spark.read.parquet(f"{folder}/open"), "value")
-    distances = _exact(still.filter("pivot != set_id").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct(), sets)
-    # Members whose distances from the pivot differ by more than a band can't be similar.
-    band = F.floor((1 - F.coalesce("similarity", F.lit(1.0))) * 100 / (100 - percent) + 1e-9)
+    _shareable(still.select("set_id").distinct(), sets).write.parquet(f"{folder}/shareable")
     pivots = labels.select(F.col("node").alias("pivot"), F.col("label").alias("pivot_label"))
-    (still.join(distances.withColumnsRenamed({"a": "pivot", "b": "set_id"}), ["pivot", "set_id"], "left").join(pivots, "pivot", "left")
-     .select("value", "set_id", "n", "label", band.alias("band"), (F.col("label") == F.coalesce("pivot_label", "pivot")).alias("joined"))
-     .write.parquet(f"{folder}/banded"))
-    banded = spark.read.parquet(f"{folder}/banded")
-    strangers = banded.filter("not joined").select(
-        "value", F.col("set_id").alias("a"), F.col("n").alias("a_n"), F.col("label").alias("a_label"),
-        F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
-    rest = (strangers.join(banded, ["value", "band"])
-            .filter((F.col("a_label") != F.col("label")) & (F.col("joined") | (F.col("a") < F.col("set_id"))) & alike("a_n", "n"))
+    (still.join(spark.read.parquet(f"{folder}/shareable"), "set_id").filter(F.col("shareable") * 100 >= F.col("n") * percent)
+     .join(pivots, "pivot", "left")
+     .select("value", "set_id", "n", "label", "shareable", (F.col("label") == F.coalesce("pivot_label", "pivot")).alias("joined"))
+     .write.parquet(f"{folder}/unsettled"))
+    unsettled = spark.read.parquet(f"{folder}/unsettled")
+    strangers = unsettled.filter("not joined").select(
+        "value", F.col("set_id").alias("a"), F.col("n").alias("a_n"), F.col("label").alias("a_label"), F.col("shareable").alias("a_shareable"))
+    most = F.least("a_shareable", "shareable")
+    rest = (strangers.join(unsettled, "value")
+            .filter((F.col("a_label") != F.col("label")) & (F.col("joined") | (F.col("a") < F.col("set_id")))
+                    & (most * 100 >= (F.col("a_n") + F.col("n") - most) * percent))
             .select("a", F.col("set_id").alias("b")).distinct())
     _similar(rest, sets, percent).write.parquet(f"{folder}/links/step=2")
     return first.union(spark.read.parquet(f"{folder}/links/step=2"))
