@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvault.llm.arrays import SpanHashes, lower_ascii, utf8, word_spans
+from cardvault.llm.arrays import SpanHashes, lower_ascii, slices, utf8, word_spans
 from cardvault.llm.columns import add_column
 
 BUCKETS = 1 << 16
@@ -51,7 +51,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, first = word_spans(data, offsets, _WORD_BYTES)
     hashes = SpanHashes(data)
     both = np.stack([hashes(starts, ends), hashes(starts, np.minimum(ends, starts + BEGINNING)) >> np.uint64(32)], 1)
-    return (both % np.uint64(BUCKETS)).astype(np.int64), first
+    return (both % np.uint64(BUCKETS)).astype(np.int32), first
 
 
 @dataclass
@@ -180,19 +180,21 @@ def train_toxicity_model(labelled: DataFrame, *, doc_id: str = "doc_id", text: s
         labelled = labelled.filter(F.pmod("draw", F.lit(1_000_000)) < int(1_000_000 * rows / count))
     table = labelled.toArrow().sort_by([("draw", "ascending"), ("text", "ascending")]).combine_chunks()
     answers = table["toxic"].to_numpy().astype(np.float32)
+    languages = np.array(table["language"].to_pylist(), object)
     if not 0 < answers.sum() < len(answers):
         return ToxicityModel.fresh()
-    words, first = hashed_words(table["text"].combine_chunks())
+    # Piece by piece, as the hashes and filter values of all words at once would take far more room than the texts.
+    pieces = [hashed_words(piece.column("text")) for piece in slices(iter(table.to_batches()), "text")]
+    del table
     held = np.arange(len(answers)) % 5 == 0
-    places = np.flatnonzero(~held)
-    sizes = np.diff(first)[places]
-    own = words[np.repeat(first[places] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
-    model = _train(own, np.concatenate([[0], np.cumsum(sizes)]), answers[~held])
-    logits = model.logits(words, first, model.tables())
+    sizes = np.concatenate([np.diff(first) for _, first in pieces])
+    learnt = np.concatenate([words for words, _ in pieces])[np.repeat(~held, sizes)]
+    model = _train(learnt, np.concatenate([[0], np.cumsum(sizes[~held])]), answers[~held])
+    tables = model.tables()
+    logits = np.concatenate([model.logits(words, first, tables) for words, first in pieces])
     shift = np.log(CUT / (1 - CUT)) - _best_cut(logits[held], answers[held])
     model.bias += float(shift)
     logits += shift
-    languages = np.array(table["language"].to_pylist(), object)
     for name in {x for x in languages if x is not None}:
         some = held & (languages == name)
         if 10 <= answers[some].sum():
