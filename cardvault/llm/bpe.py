@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,6 +129,23 @@ class BytePairEncoder:
         return self.merge((symbols, np.diff(offsets)))
 
 
+class Decoder:
+    """Turns rows of token ids into texts."""
+
+    def __init__(self, vocabulary: str):
+        rules = json.loads(vocabulary)
+        tokens = {i: token for token, i in rules["model"]["vocab"].items()} | {t["id"]: t["content"] for t in rules["added_tokens"]}
+        self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.large_string())
+        self.known = self.tokens.is_valid().to_numpy(zero_copy_only=False)
+
+    def __call__(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The tokens of each row, joined by blanks; ids outside the vocabulary are left out."""
+        inside = (ids >= 0) & (ids < len(self.known))
+        inside[inside] = self.known[ids[inside]]
+        bounds = np.concatenate([[0], np.cumsum(inside)])[offsets]
+        return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(bounds), self.tokens.take(pa.array(ids[inside]))), pa.scalar(" ", pa.large_string()))
+
+
 def encode(documents: DataFrame, *, text: str = "text", into: str = "ids", vocabulary: str | None = None,
            keep: Sequence[str] | None = None) -> DataFrame:
     """Every document with its token ids as the integer array column ``into``.
@@ -160,21 +178,44 @@ def decode(documents: DataFrame, *, ids: str = "ids", into: str = "decoded", voc
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary_text(vocabulary))
 
     def make():
-        rules = json.loads(shared.value)
-        tokens = {i: token for token, i in rules["model"]["vocab"].items()} | {t["id"]: t["content"] for t in rules["added_tokens"]}
+        decoder = Decoder(shared.value)
 
         def judge(piece: pa.RecordBatch) -> pa.Array:
-            return pa.array([" ".join([tokens[i] for i in row or () if i in tokens]) for row in piece.column(ids).to_pylist()], pa.string())
+            rows = piece.column(ids)
+            sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+            return decoder(rows.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)]))
 
         return judge
 
     return add_column(documents, ids, into, "string", make, keep)
 
 
+def encode_and_decode(documents: DataFrame, *, text: str = "text", into: str = "coded", vocabulary: str | None = None,
+                      keep: Sequence[str] | None = None) -> DataFrame:
+    """Every document with ``ids`` as by ``encode`` and ``decoded`` as by ``decode``, in the struct column ``into``.
+
+    One Python worker does both, so a task needs the memory of one.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary_text(vocabulary))
+
+    def make():
+        encoder, decoder = PieceEncoder(WordSplitter(shared.value, BytePairEncoder(shared.value))), Decoder(shared.value)
+
+        def judge(piece: pa.RecordBatch) -> pa.Array:
+            ids, offsets = encoder(piece.column(text))
+            return pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())), decoder(ids, offsets).cast(pa.string())],
+                names=["ids", "decoded"])
+
+        return judge
+
+    return add_column(documents, text, into, "struct<ids: array<int>, decoded: string>", make, keep)
+
+
 def bpe_round_trip_job(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the number of tokens, a digest of their ids and one of the text decoded from them."""
-    coded = encode(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"), keep=["doc_id"])
-    return decode(coded).select(
+    documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return encode_and_decode(documents, keep=["doc_id"]).select("doc_id", "coded.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvault.llm.bpe import decode, encode
+from cardvault.llm.bpe import encode_and_decode
 from cardvault.llm.decontamination import find_benchmark_passages
 from cardvault.llm.near_duplicates import drop_near_duplicates
 from cardvault.llm.secrets import find_secrets, redact
@@ -43,7 +43,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and the text that a model's reader gets back from them."""
-    return decode(encode(docs, keep=["doc_id", "lang", "source"]))
+    return encode_and_decode(docs, keep=["doc_id", "lang", "source"]).select("doc_id", "lang", "source", "coded.*")
 
 
 STAGES = [
