@@ -19,7 +19,7 @@ def main(argv=None) -> None:
     spark = build_session(args.master)
     df = JOBS[args.job](spark, args.root)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 

@@ -17,6 +17,7 @@ from cardvault.operators.joins import bounded_broadcast
 from cardvault.operators.latest import newest_per_group
 from cardvault.operators.ranking import global_rank
 from cardvault.plans.views import LANGUAGES
+from cardvault.session import scratch_dir
 from cardvault.sources.tables import Tables
 
 SERIES_KEYS = ["printing_id", "market", "source", "grading_company", "grade"]
@@ -208,7 +209,7 @@ def price_change_alerts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_replay_dedup_job(spark: SparkSession, root: str) -> DataFrame:
-    return price_replay_dedup(Tables(spark, root).price_point)
+    return write_price_replay_dedup(spark, root, scratch_dir(spark, "price-dedup"))
 
 
 def language_coverage_job(spark: SparkSession, root: str) -> DataFrame:
@@ -232,7 +233,8 @@ def card_batch_slice_job(spark: SparkSession, root: str) -> DataFrame:
     return card_batch_slice(Tables(spark, root).card)
 
 
-def write_price_replay_dedup(spark: SparkSession, root: str, out_root: str) -> None:
-    """Write the deduplicated price table beside the source tables' layout."""
-    price_replay_dedup(Tables(spark, root).price_point).write.mode("overwrite").parquet(
-        f"{out_root.rstrip('/')}/price_point.parquet")
+def write_price_replay_dedup(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Write the price table without repeated rows to a new folder and return it."""
+    path = f"{out_root.rstrip('/')}/price_point.parquet"
+    price_replay_dedup(Tables(spark, root).price_point).write.parquet(path)
+    return spark.read.parquet(path)

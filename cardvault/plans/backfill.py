@@ -22,7 +22,8 @@ from cardvault.functions import listings as lst
 from cardvault.functions.catalog import catalog_source_ref, listing_source_ref, variant_label, variant_slug
 from cardvault.operators.merge import stable_id
 from cardvault.sources.feeds import catalog_feed_scan, price_feed_scan
-from cardvault.sources.tables import Tables
+from cardvault.session import scratch_dir
+from cardvault.sources.tables import Tables, table_conform
 from cardvault.plans.memo import shared_plan
 
 BACKFILL_SOURCE = "PRICECHARTING"
@@ -191,9 +192,11 @@ def fresh_prices(responses, printings, cards) -> DataFrame:
         F.col("fetched_at").alias("captured_at"), "run_id", "batch_no", "code", "pos", "price_column")
 
 
+BACKFILLED = ["printing_ref", "market", "grading_company", "grade", "price", "currency", "captured_at"]
+
+
 def price_backfill(responses, printings, cards) -> DataFrame:
-    return fresh_prices(responses, printings, cards).select(
-        "printing_ref", "market", "grading_company", "grade", "price", "currency", "captured_at")
+    return fresh_prices(responses, printings, cards).select(*BACKFILLED)
 
 
 PRICE_OUT = ["printing_id", "product_id", "market", "source", "grading_company", "grade", "price", "currency",
@@ -212,13 +215,16 @@ def replace_prices(prices: DataFrame, fresh: DataFrame, touched: DataFrame) -> D
     return others.unionByName(kept).unionByName(fresh, allowMissingColumns=True)
 
 
-def price_replace(prices, responses, printings, cards) -> DataFrame:
-    fresh = fresh_prices(responses, printings, cards)
+def price_replace(prices, responses, printings, cards, fresh: DataFrame | None = None) -> DataFrame:
+    """All prices after the backfill; ``fresh`` are its ``fresh_prices`` if they are stored already."""
+    fresh = fresh_prices(responses, printings, cards) if fresh is None else fresh
     upserted = listing_printing_upsert(responses, printings, cards).select("source_ref", F.col("id").alias("new_id"))
     fresh = (fresh.join(upserted, fresh["printing_ref"] == upserted["source_ref"], "left")
              .select(F.coalesce("new_id", "printing_ref").alias("printing_id"), F.lit(None).cast("string")
                      .alias("product_id"), "market", F.lit(BACKFILL_SOURCE).alias("source"), "grading_company",
                      "grade", "price", "currency", "captured_at",
+                     # The fetch time, so that a second run writes the same rows.
+                     F.col("captured_at").alias("created_at"),
                      stable_id("price_point", F.col("run_id"), F.col("batch_no"), F.col("code"), F.col("pos"),
                                F.col("price_column")).alias("id")))
     touched = touched_printings(responses, printings, cards)
@@ -292,7 +298,8 @@ def price_replace_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_backfill_job(spark: SparkSession, root: str) -> DataFrame:
-    return price_backfill(*_args(Tables(spark, root)))
+    """Run the backfill into a new folder of tables and return the price rows it has added."""
+    return write_price_backfill(spark, root, scratch_dir(spark, "price-backfill"))
 
 
 def price_sync_report_job(spark: SparkSession, root: str) -> DataFrame:
@@ -322,31 +329,27 @@ def source_ref_assign_job(spark: SparkSession, root: str) -> DataFrame:
     return items.unionByName(found)
 
 
-def write_price_backfill(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Run the backfill and write the printing table, the price table and the batch report.
+def write_price_backfill(spark: SparkSession, root: str, out_root: str, responses: DataFrame | None = None) -> DataFrame:
+    """Run the backfill, write its tables and return the price rows it has added.
 
-    Outputs go to ``out_root`` as new tables; inputs are never overwritten in
-    place, so a failed run leaves the previous state readable and a rerun on the
-    same responses writes the same tables.
+    Writes the printing table, the price table, the added rows and the batch
+    report as new tables below ``out_root``; inputs are never changed, so a
+    failed run leaves the previous state readable and a rerun on the same
+    responses gives the same tables. ``responses`` replaces the landed ones.
     """
     t = Tables(spark, root)
-    responses, printings, cards = _args(t)
-    out = out_root.rstrip("/")
+    responses = t.price_response if responses is None else responses
+    printings, cards, out = t.card_printing, t.card, out_root.rstrip("/")
     upserted = listing_printing_upsert(responses, printings, cards)
     labels = upserted.select("id", F.col("variant_label").alias("new_label"), F.lit(True).alias("hit"))
     updated = printings.join(labels, "id", "left")
     updated = (updated.withColumn("variant_label", F.when(F.col("hit"), F.col("new_label"))
                                   .otherwise(F.col("variant_label"))).drop("new_label", "hit"))
-    existing_ids = printings.select("id")
-    created = upserted.join(existing_ids, "id", "left_anti")
-    from cardvault.sources.tables import table_conform
-
-    all_printings = updated.unionByName(table_conform(created, "card_printing", natural_key=["source_ref"])
-                                        .select(*printings.columns))
-    all_printings.write.mode("overwrite").parquet(f"{out}/card_printing.parquet")
-    prices = price_replace(t.price_point, responses, printings, cards)
-    from cardvault.sources.tables import table_conform as conform
-
-    conform(prices, "price_point").write.mode("overwrite").parquet(f"{out}/price_point.parquet")
-    price_sync_report(responses, printings, cards).write.mode("overwrite").parquet(f"{out}/price_sync_report.parquet")
-    return spark.read.parquet(f"{out}/price_point.parquet")
+    created = upserted.join(printings.select("id"), "id", "left_anti")
+    updated.unionByName(table_conform(created, "card_printing", natural_key=["source_ref"])).write.parquet(f"{out}/card_printing.parquet")
+    fresh_prices(responses, printings, cards).write.parquet(f"{out}/fresh_prices.parquet")
+    fresh = spark.read.parquet(f"{out}/fresh_prices.parquet")
+    prices = price_replace(t.price_point, responses, printings, cards, fresh)
+    table_conform(prices, "price_point").write.parquet(f"{out}/price_point.parquet")
+    price_sync_report(responses, printings, cards).write.parquet(f"{out}/price_sync_report.parquet")
+    return fresh.select(*BACKFILLED)

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from cardvault.operators.joins import bounded_broadcast
 from cardvault.operators.merge import fold_by_key, stable_id
 from cardvault.plans.feeds import MAX_PAGES, CatalogRun, applied_rows
-from cardvault.sources.tables import Tables, table_conform
+from cardvault.session import scratch_dir
+from cardvault.sources.tables import Tables, fill_new_rows, table_conform
 
 ORDER = "apply_order"
 
@@ -108,14 +109,15 @@ def _card_upsert(pages, cards: DataFrame, sets: DataFrame) -> DataFrame:
         F.when(new, stable_id("card", F.col("number"))).otherwise(F.col("old_id")).alias("id"),
         F.when(new, F.col("set_code")).otherwise(F.col("old_set_code")).alias("set_code"),
         F.col("card_name").alias("name"),
-        F.coalesce(F.col("category"), F.col("old_category")).alias("category"))
+        F.coalesce(F.col("category"), F.col("old_category")).alias("category"), "old_set_id", new.alias("is_new"))
 
 
 def printing_upsert(pages, printings: DataFrame, cards: DataFrame, sets: DataFrame) -> DataFrame:
     """EN printings from chosen card pages keyed by source reference.
 
     Every existing printing with the reference is returned (a null reference
-    never matches); a new one gets language EN and its first row's card and set.
+    never matches), with the card and set it has (``old_card_id``,
+    ``old_set_id``); a new one gets language EN and its first row's card and set.
     """
     run = CatalogRun.of(pages)
     return run.memo(("printing_upsert", id(printings), id(cards), id(sets)),
@@ -129,7 +131,6 @@ def _printing_upsert(pages, printings: DataFrame, cards: DataFrame, sets: DataFr
         "image_url": "fill", "rarity": "fill", "tcgplayer_id": "fill",
         "number": "keep", "set_code": "keep"})
     all_sets = merged_sets(pages, sets, "card")
-    all_cards = card_upsert(pages, cards, sets).select("number", F.col("id").alias("new_card_id"))
     old = printings.filter(F.col("source_ref").isNotNull()).select(
         "source_ref", F.col("id").alias("old_id"), F.col("card_id").alias("old_card_id"),
         F.col("set_id").alias("old_set_id"), F.col("language").alias("old_language"),
@@ -149,9 +150,7 @@ def _printing_upsert(pages, printings: DataFrame, cards: DataFrame, sets: DataFr
         "variant", "variant_label", "origin",
         F.coalesce("image_url", "old_image_url").alias("image_url"),
         F.coalesce("rarity", "old_rarity").alias("rarity"),
-        F.coalesce("tcgplayer_id", "old_tcgplayer_id").alias("tcgplayer_id"),
-    ).join(all_cards, F.col("card_number") == all_cards["number"], "left").drop("number").withColumnRenamed(
-        "new_card_id", "card_id")
+        F.coalesce("tcgplayer_id", "old_tcgplayer_id").alias("tcgplayer_id"), "old_card_id", "old_set_id", new.alias("is_new"))
 
 
 def product_upsert(pages, products: DataFrame, sets: DataFrame) -> DataFrame:
@@ -250,7 +249,8 @@ def catalog_sync_report(pages, max_pages: int = MAX_PAGES) -> DataFrame:
     w = window.join(per_run, "run_id", "left")
     pages_n = F.greatest(F.col("last_page") - F.col("start_page") + 1, F.lit(0))
     done = F.coalesce((F.col("last_page") == F.col("first_short")) & (pages_n > 0), F.lit(False))
-    stopped_by_bad = F.coalesce(F.col("last_page") + 1 == F.col("first_bad"), F.lit(False))
+    # A short page or the page limit ends the walk before a failed page is asked for.
+    stopped_by_bad = F.coalesce(F.col("last_page") + 1 == F.col("first_bad"), F.lit(False)) & ~done & (pages_n < run.max_pages)
     last_status = F.when(stopped_by_bad & (F.col("first_bad_status") != 200), F.col("first_bad_status"))
     return w.select(
         "run_id", "kind", F.col("start_page").cast("int").alias("start_page"), pages_n.cast("int").alias("pages"),
@@ -269,6 +269,11 @@ def catalog_key_resolve(pages, cards: DataFrame, sets: DataFrame) -> DataFrame:
                                                                 "card_id", "set_id")
 
 
+def _first_id(table: DataFrame, key: str, id_name: str) -> DataFrame:
+    """One id for each key value: the least."""
+    return table.groupBy(key).agg(F.min("id").alias(id_name))
+
+
 def _replace_rows(table: DataFrame, merged: DataFrame, key: str) -> DataFrame:
     """The whole table with merged rows in place of the rows they update (matched on id)."""
     kept = table.join(merged.select("id"), "id", "left_anti")
@@ -287,45 +292,44 @@ def write_catalog_sync(spark: SparkSession, root: str, out_root: str, kind: str
     ``catalog_sync_report``. Returns the report. ``pages`` replaces the landed
     pages of ``root``; ``overrides`` reads named state tables from other roots.
     """
-    from cardvault.sources.tables import table_conform
-
     t = Tables(spark, root, overrides)
     out = out_root.rstrip("/")
     run_ts = run_ts if run_ts is not None else F.current_timestamp()
     landed = pages if pages is not None else t.catalog_page
     run = CatalogRun(landed.filter(F.col("kind") == kind))
     try:
-        run.typed.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
+        run.typed.filter(F.col("reject_reason").isNotNull()).write.parquet(
             f"{out}/quarantine.parquet")
         sets = merged_sets(run, t.card_set, kind)
-        table_conform(sets, "card_set", run_ts).write.mode("overwrite").parquet(f"{out}/card_set.parquet")
+        table_conform(sets, "card_set", run_ts).write.parquet(f"{out}/card_set.parquet")
+        set_ids = _first_id(spark.read.parquet(f"{out}/card_set.parquet").withColumnRenamed("code", "set_code"), "set_code", "new_set_id")
+        set_id = F.when(F.col("is_new"), F.col("new_set_id")).otherwise(F.col("old_set_id"))
         if kind == "card":
-            new_sets = spark.read.parquet(f"{out}/card_set.parquet")
-            codes = bounded_broadcast(new_sets, F.col("code").alias("set_code"), F.col("id").alias("set_id"))
-            cards = card_upsert(run, t.card, t.card_set).join(codes, "set_code", "left")
-            card_rows = cards.join(t.card.select("id", "colors", "card_type", "created_at"), "id", "left")
-            card_rows = table_conform(card_rows.withColumn("created_at", F.coalesce("created_at", run_ts)), "card", run_ts)
-            _replace_rows(t.card, card_rows, "id").write.mode("overwrite").parquet(f"{out}/card.parquet")
-            prints = printing_upsert(run, t.card_printing, t.card, t.card_set).join(codes, "set_code", "left")
+            cards = card_upsert(run, t.card, t.card_set).join(set_ids, "set_code", "left").withColumn("set_id", set_id)
+            rows = cards.join(t.card.select("id", "colors", "card_type", "created_at"), "id", "left")
+            rows = fill_new_rows(rows, "card", F.col("is_new"), ["colors", "created_at"], run_ts)
+            _replace_rows(t.card, table_conform(rows, "card", run_ts), "id").write.parquet(f"{out}/card.parquet")
+            card_ids = _first_id(spark.read.parquet(f"{out}/card.parquet").withColumnRenamed("number", "card_number"), "card_number", "new_card_id")
+            prints = (printing_upsert(run, t.card_printing, t.card, t.card_set).join(set_ids, "set_code", "left")
+                      .join(card_ids, "card_number", "left").withColumn("set_id", set_id)
+                      .withColumn("card_id", F.when(F.col("is_new"), F.col("new_card_id")).otherwise(F.col("old_card_id"))))
             old = t.card_printing.drop("card_id", "set_id", "language", "variant", "variant_label", "origin",
                                        "image_url", "rarity", "tcgplayer_id", "source_ref")
-            rows = prints.join(old, "id", "left")
-            rows = table_conform(rows, "card_printing", run_ts)
-            _replace_rows(t.card_printing, rows, "id").write.mode("overwrite").parquet(
-                f"{out}/card_printing.parquet")
+            rows = fill_new_rows(prints.join(old, "id", "left"), "card_printing", F.col("is_new"),
+                                 ["is_exclusive", "external_ids", "created_at"], run_ts)
+            _replace_rows(t.card_printing, table_conform(rows, "card_printing", run_ts), "id").write.parquet(f"{out}/card_printing.parquet")
             fresh = card_price_append(run, t.card_printing, t.card, t.card_set)
         else:
-            new_sets = spark.read.parquet(f"{out}/card_set.parquet")
             prods = product_upsert(run, t.product, t.card_set).drop("set_code")
-            old = t.product.drop("set_id", "release_date", "image_url", "tcgplayer_id")
-            rows = prods.join(old.drop("product_type", "name"), "id", "left").withColumn("language", F.lit("EN"))
-            rows = table_conform(rows, "product", run_ts)
-            _replace_rows(t.product, rows, "id").write.mode("overwrite").parquet(f"{out}/product.parquet")
+            old = t.product.drop("set_id", "release_date", "image_url", "tcgplayer_id", "product_type", "name")
+            rows = prods.join(old.withColumn("known", F.lit(True)), "id", "left").withColumn("language", F.lit("EN"))
+            rows = fill_new_rows(rows, "product", F.col("known").isNull(), ["is_exclusive", "external_ids", "created_at"], run_ts)
+            _replace_rows(t.product, table_conform(rows, "product", run_ts), "id").write.parquet(f"{out}/product.parquet")
             fresh = sealed_price_append(run, t.product, t.card_set)
         new_prices = table_conform(fresh.withColumn("created_at", run_ts), "price_point", run_ts)
         new_prices = new_prices.join(t.price_point.select("id"), "id", "left_anti")
-        t.price_point.unionByName(new_prices).write.mode("overwrite").parquet(f"{out}/price_point.parquet")
-        catalog_sync_report(run).write.mode("overwrite").parquet(f"{out}/catalog_sync_report.parquet")
+        t.price_point.unionByName(new_prices).write.parquet(f"{out}/price_point.parquet")
+        catalog_sync_report(run).write.parquet(f"{out}/catalog_sync_report.parquet")
     finally:
         run.release()
     return spark.read.parquet(f"{out}/catalog_sync_report.parquet")
@@ -345,7 +349,7 @@ def sealed_set_upsert_job(spark: SparkSession, root: str) -> DataFrame:
 
 def card_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return card_upsert(CatalogRun(t.catalog_page), t.card, t.card_set)
+    return card_upsert(CatalogRun(t.catalog_page), t.card, t.card_set).drop("old_set_id", "is_new")
 
 
 def printing_upsert_job(spark: SparkSession, root: str) -> DataFrame:
@@ -380,10 +384,10 @@ def catalog_key_resolve_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_sync_cards_job(spark: SparkSession, root: str) -> DataFrame:
-    pages = Tables(spark, root).catalog_page
-    return catalog_sync_report(CatalogRun(pages.filter(F.col("kind") == "card")))
+    """Sync all landed card pages into a new folder of tables and return the report."""
+    return write_catalog_sync(spark, root, scratch_dir(spark, "card-sync"), "card")
 
 
 def catalog_sync_sealed_job(spark: SparkSession, root: str) -> DataFrame:
-    pages = Tables(spark, root).catalog_page
-    return catalog_sync_report(CatalogRun(pages.filter(F.col("kind") == "sealed")))
+    """Sync all landed sealed pages into a new folder of tables and return the report."""
+    return write_catalog_sync(spark, root, scratch_dir(spark, "sealed-sync"), "sealed")

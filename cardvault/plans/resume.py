@@ -5,8 +5,7 @@ advances the cursor by the slice size -- even past codes whose search failed
 -- records the card total, and marks the cursor done on a short or empty
 slice. A done cursor makes later calls no-ops and is never reset.
 
-The plan of calls is computed once from global card ranks: call ``k`` covers
-ranks ``30(k-1)+1 .. 30k``. :func:`run_backfill_calls` executes calls one at a
+The plan of calls follows from the number of cards: call ``k`` covers ranks ``30(k-1)+1 .. 30k``. :func:`run_backfill_calls` executes calls one at a
 time and saves the cursor after each, so a stopped run continues from the
 saved position.
 """
@@ -27,15 +26,11 @@ JOB = "price_backfill"
 
 def backfill_calls(cards: DataFrame, size: int = SLICE) -> DataFrame:
     """Every effective call from a fresh cursor: call_no, pos_before, processed, pos_after, total, done."""
-    ranked = global_rank(cards.select("id", "number"), card_order(cards))
-    per_call = ranked.groupBy(((F.col("rank") - 1) / size).cast("bigint").alias("k")).agg(
-        F.count(F.lit(1)).alias("processed"))
-    total = cards.agg(F.count(F.lit(1)).alias("total"))
     # After the last full slice comes one more call: a short slice, or an empty one when
     # the total is a multiple of the slice size.
-    tail = total.select((F.col("total") / size).cast("bigint").alias("k"), F.lit(0).cast("bigint").alias("processed"))
-    calls = per_call.unionByName(tail).groupBy("k").agg(F.max("processed").alias("processed"))
-    calls = calls.crossJoin(total)  # ``total`` is a one-row aggregate
+    calls = cards.agg(F.count(F.lit(1)).alias("total")).select(
+        "total", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("total") / size))).alias("k"))
+    calls = calls.withColumn("processed", F.least(F.lit(size), F.col("total") - F.col("k") * size))
     return calls.select(
         (F.col("k") + 1).cast("int").alias("call_no"), (F.col("k") * size).alias("pos_before"),
         F.col("processed").cast("int").alias("processed"),
@@ -81,7 +76,7 @@ def run_backfill_calls(spark: SparkSession, root: str, state: str, max_calls: in
             on_slice(ranked.filter((F.col("rank") > call["pos_before"]) & (F.col("rank") <= call["pos_after"])))
         row = spark.createDataFrame([call.asDict()], plan.schema).withColumn("job", F.lit(JOB)).withColumn(
             "updated_at", F.current_timestamp())
-        row.write.mode("overwrite").parquet(f"{state}/cursor/call={call['call_no']}")
+        row.write.mode("append").parquet(f"{state}/cursor/call={call['call_no']}")
         n_done += 1
         if call["done"]:
             break

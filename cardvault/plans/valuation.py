@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cardvault.operators.joins import bounded_broadcast
 from cardvault.operators.latest import newest_per_group, newest_where
 from cardvault.plans import views
+from cardvault.session import scratch_dir
 from cardvault.sources.tables import Tables
 from cardvault.plans.memo import shared_plan
 
@@ -242,6 +243,8 @@ def sealed_collection_value_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def app_collection_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the priced collection and its summary to a new folder, and return the valued holdings."""
+    refresh_app_collection(spark, root, scratch_dir(spark, "app-collection"))
     return app_collection_valued(*_card_args(Tables(spark, root)))
 
 
@@ -255,8 +258,8 @@ def refresh_app_collection(spark: SparkSession, root: str, out_root: str, rate:
     full = views.app_collection(*_card_args(t))
     valued = collection_value(*_card_args(t), rate=rate).select("item_id", "price_slot", "unit_price", "value_eur")
     path = f"{out_root.rstrip('/')}/app_collection.parquet"
-    full.join(valued, "item_id").write.mode("overwrite").parquet(path)
+    full.join(valued, "item_id").write.parquet(path)
     written = spark.read.parquet(path)
-    summarize(written.withColumn("is_graded", F.col("is_graded"))).write.mode("overwrite").parquet(
+    summarize(written.withColumn("is_graded", F.col("is_graded"))).write.parquet(
         f"{out_root.rstrip('/')}/collection_summary.parquet")
     return written

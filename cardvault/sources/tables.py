@@ -187,6 +187,13 @@ def table_conform(df: DataFrame, table: str, run_ts: Column | None = None,
     return df.select(*cols)
 
 
+def fill_new_rows(df: DataFrame, table: str, is_new: Column, names: list[str], run_ts: Column) -> DataFrame:
+    """Give rows that a merge has just created the defaults of the columns the merge doesn't set."""
+    return df.withColumns({
+        name: F.when(is_new, _default_column(table, name, df.schema[name].dataType, run_ts, [])).otherwise(F.col(name))
+        for name in names})
+
+
 def conform_union(frames: Mapping[str, DataFrame], table: str, run_ts: Column | None = None) -> DataFrame:
     """Union rows written under several layouts of one table, each conformed first."""
     out = None

@@ -106,7 +106,7 @@ def test_one_pass_equals_page_by_page(spark):
         step = cs.printing_upsert(pages_df(spark, [p[i]]), printings, empty(spark, "card"), empty(spark, "card_set"))
         step_row = step.first().asDict()
         printings = rows_df(spark, "card_printing", [{
-            "id": step_row["id"], "card_id": step_row["card_id"], "language": step_row["language"],
+            "id": step_row["id"], "card_id": step_row["card_number"], "language": step_row["language"],
             "variant": step_row["variant"], "variant_label": step_row["variant_label"],
             "image_url": step_row["image_url"], "rarity": step_row["rarity"],
             "tcgplayer_id": step_row["tcgplayer_id"], "origin": step_row["origin"],
