@@ -5,9 +5,9 @@ advances the cursor by the slice size -- even past codes whose search failed
 -- records the card total, and marks the cursor done on a short or empty
 slice. A done cursor makes later calls no-ops and is never reset.
 
-The plan of calls follows from the number of cards: call ``k`` covers ranks ``30(k-1)+1 .. 30k``. :func:`run_backfill_calls` executes calls one at a
-time and saves the cursor after each, so a stopped run continues from the
-saved position.
+The plan of calls follows from the number of cards: call ``k`` covers ranks
+``30(k-1)+1 .. 30k``. :func:`run_backfill_calls` executes calls one at a time and
+saves the cursor after each, so a stopped run continues from the saved position.
 """
 
 from __future__ import annotations
