@@ -13,10 +13,11 @@ sketches, so similar documents meet in the inverted lists of retained values.
 3. In each list every member is compared with one pivot, the member whose values
    are the most common. A large group of near copies is so linked by as many pairs
    as it has members, not by all its pairs.
-4. Members of a list that are not in the pivot's group are then compared with the
-   others. Shingles that no other such set has can't be shared, so their number
-   bounds a pair's similarity; near copies that differ too much from one another
-   are told apart by that number alone.
+4. Members of a list that are not in the pivot's group may still be similar to
+   others. Two such sets differ from the pivot in the same way somewhere: both have
+   a shingle that it lacks, or lack one that it has. They are compared only if they
+   meet in such a difference and could share enough shingles, so the text that a
+   large group has in common makes no pairs.
 5. A pair counts only if its estimate from the union's sketch is high enough and
    the similarity of the full sets, computed exactly, reaches the threshold.
 
@@ -144,13 +145,53 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _beside(likely, sets, "shingles").filter(shared * 100 >= total * percent).select("a", "b")
 
 
-def _shareable(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``set_id`` and how many of its shingles any other of the ``members`` has too."""
+def _by_rarity(members: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
+    """The sets of the ``members``: shingles that others of them have too, the rarest first, and shingles of their own."""
     shingles = sets.join(members, "set_id", "left_semi").select("set_id", F.explode("shingles").alias("shingle"))
-    alone = shingles.groupBy("shingle").agg(F.count("*").alias("owners"), F.first("set_id").alias("set_id")).filter("owners = 1")
-    return (sets.select("set_id", F.size("shingles").alias("size")).join(members, "set_id", "left_semi")
-            .join(alone.groupBy("set_id").agg(F.count("*").alias("alone")), "set_id", "left")
-            .select("set_id", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shareable")))
+    shingles.groupBy("shingle").agg(F.count("*").alias("owners")).filter("owners > 1").write.parquet(f"{folder}/owners")
+    common = (shingles.join(sets.sparkSession.read.parquet(f"{folder}/owners"), "shingle")
+              .groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("owners", "shingle"))).alias("common")))
+    return (common.select("set_id", "common.shingle").join(sets, "set_id")
+            .select("set_id", F.size("shingles").alias("n"), F.col("shingle").alias("common"), F.array_except("shingles", "shingle").alias("own")))
+
+
+def _differences(members: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
+    """How the sets differ from their pivot: ``adds`` and ``lacks``, as many as a similar pair needs to meet in one.
+
+    If A isn't similar to the pivot P but to B, then A and B differ from P in at
+    least one same shingle. As A and B differ from each other in at most ``apart``
+    shingles, all but so many of A's differences from P are B's too.
+    """
+    pivots = ranked.select(F.col("set_id").alias("pivot"), F.col("n").alias("pivot_n"), F.col("common").alias("pivot_common"), F.col("own").alias("pivot_own"))
+    found = (members.join(ranked.drop("own"), "set_id").filter(F.size("common") * 100 >= F.col("n") * percent).join(pivots, "pivot")
+             .withColumn("adds", F.array_except("common", "pivot_common"))
+             .withColumn("within", F.size("common") - F.size("adds"))
+             .withColumn("lacks", F.concat(F.array_except(F.reverse("pivot_common"), "common"), "pivot_own")))
+    n, within, lacking = F.col("n"), F.col("within"), F.col("pivot_n") - F.col("within")
+    apart = F.floor(n * (100 - percent) / percent).cast("int")
+    different = n - within + lacking
+    same = F.greatest(F.lit(1), different - apart)
+    own = n - F.size("common")
+    return found.select(
+        "pivot", "set_id", "n", "label", "joined", "within", F.size("common").alias("shareable"),
+        F.slice("adds", F.lit(1), F.greatest(F.lit(0), different - same + 1 - own)).alias("adds"),
+        # Sets that share no addition have only shingles of the pivot in common.
+        F.when(within * 100 >= n * percent, F.slice("lacks", F.lit(1), F.greatest(F.lit(0), lacking - same + 1))).alias("lacks"))
+
+
+def _meeting(differences: DataFrame, column: str, most: str, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different groups that differ from one pivot in a same shingle.
+
+    ``most`` is the column that bounds how many shingles a set can share with such a partner.
+    """
+    every = differences.select("pivot", "set_id", "n", "label", "joined", F.col(most).alias("most"), F.explode(column).alias("shingle"))
+    strangers = every.filter("not joined").select(
+        "pivot", "shingle", F.col("set_id").alias("a"), F.col("n").alias("a_n"), F.col("label").alias("a_label"), F.col("most").alias("a_most"))
+    shared = F.least("a_most", "most")
+    return (strangers.join(every, ["pivot", "shingle"])
+            .filter((F.col("a_label") != F.col("label")) & (F.col("joined") | (F.col("a") < F.col("set_id")))
+                    & (shared * 100 >= (F.col("a_n") + F.col("n") - shared) * percent))
+            .select("a", F.col("set_id").alias("b")))
 
 
 def _links(classes: DataFrame, documents: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
@@ -176,27 +217,20 @@ def _links(classes: DataFrame, documents: DataFrame, words: int, percent: int, f
     _similar(stars, sets, percent).write.parquet(f"{folder}/links/step=1")
     first = spark.read.parquet(f"{folder}/links/step=1")
 
-    # What is left: lists whose members aren't all in one group yet.
+    # What is left: lists whose members, besides the pivot, aren't all in one group yet.
     labels = link_components(first)
-    (starred.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-     .withColumn("label", F.coalesce("label", "set_id")).write.parquet(f"{folder}/labelled"))
+    (starred.filter("set_id != pivot").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+     .select("value", "pivot", "set_id", F.coalesce("label", "set_id").alias("label")).write.parquet(f"{folder}/labelled"))
     labelled = spark.read.parquet(f"{folder}/labelled")
     labelled.groupBy("value").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least != most").select("value").write.parquet(f"{folder}/open")
-    still = labelled.join(spark.read.parquet(f"{folder}/open"), "value")
-    _shareable(still.select("set_id").distinct(), sets).write.parquet(f"{folder}/shareable")
     pivots = labels.select(F.col("node").alias("pivot"), F.col("label").alias("pivot_label"))
-    (still.join(spark.read.parquet(f"{folder}/shareable"), "set_id").filter(F.col("shareable") * 100 >= F.col("n") * percent)
-     .join(pivots, "pivot", "left")
-     .select("value", "set_id", "n", "label", "shareable", (F.col("label") == F.coalesce("pivot_label", "pivot")).alias("joined"))
-     .write.parquet(f"{folder}/unsettled"))
+    (labelled.join(spark.read.parquet(f"{folder}/open"), "value").select("pivot", "set_id", "label").distinct().join(pivots, "pivot", "left")
+     .select("pivot", "set_id", "label", (F.col("label") == F.coalesce("pivot_label", "pivot")).alias("joined")).write.parquet(f"{folder}/unsettled"))
     unsettled = spark.read.parquet(f"{folder}/unsettled")
-    strangers = unsettled.filter("not joined").select(
-        "value", F.col("set_id").alias("a"), F.col("n").alias("a_n"), F.col("label").alias("a_label"), F.col("shareable").alias("a_shareable"))
-    most = F.least("a_shareable", "shareable")
-    rest = (strangers.join(unsettled, "value")
-            .filter((F.col("a_label") != F.col("label")) & (F.col("joined") | (F.col("a") < F.col("set_id")))
-                    & (most * 100 >= (F.col("a_n") + F.col("n") - most) * percent))
-            .select("a", F.col("set_id").alias("b")).distinct())
+    _by_rarity(unsettled.select("set_id").union(unsettled.select("pivot")).distinct(), sets, folder).write.parquet(f"{folder}/ranked")
+    _differences(unsettled, spark.read.parquet(f"{folder}/ranked"), percent).write.parquet(f"{folder}/differences")
+    differences = spark.read.parquet(f"{folder}/differences")
+    rest = _meeting(differences, "adds", "shareable", percent).union(_meeting(differences, "lacks", "within", percent)).distinct()
     _similar(rest, sets, percent).write.parquet(f"{folder}/links/step=2")
     return first.union(spark.read.parquet(f"{folder}/links/step=2"))
 

@@ -184,6 +184,21 @@ def test_near_copies_are_grouped(spark, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == plain.near_groups(rows, size, percent)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_strangers_to_the_centre_of_a_crowd_find_each_other(spark, seed):
+    """Copies of one text with words replaced, added, dropped or cut off, many of them too far from the original."""
+    draw = random.Random(seed)
+    base, rows = words(draw, 120).split(), []
+    spots = draw.sample(range(120), 20)
+    for doc in range(250):
+        copy = list(base)
+        for at in sorted(draw.sample(spots, draw.randrange(9)), reverse=True):
+            copy[at:at + 1] = draw.choice([[], [], ["new"], [f"new{doc}"], [copy[at], "more"]])
+        rows.append((doc, " ".join(copy[draw.choice([0, 0, 0, 12, 20]):])))
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == plain.near_groups(rows, 3, 85)
+
+
 def test_one_document_of_each_group_stays(spark, nothing):
     text = words(random.Random(4), 30)
     rows = [(1, text, "a"), (2, text, "b"), (3, None, "c"), (4, None, "d"), (5, "other", "e"), (5, "other", "e"), (None, text, "f")]
