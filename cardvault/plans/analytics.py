@@ -13,7 +13,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvault.operators.joins import bounded_broadcast
 from cardvault.operators.latest import newest_per_group
 from cardvault.operators.ranking import global_rank
 from cardvault.plans.views import LANGUAGES
@@ -32,7 +31,7 @@ def price_coverage(sets, cards, printings, prices) -> DataFrame:
                    for m in LANGUAGES]))
     p = printings.select(F.col("id").alias("printing_id"), "card_id")
     c = cards.select(F.col("id").alias("card_id"), "set_id")
-    s = bounded_broadcast(sets, F.col("id").alias("set_id"), F.col("code").alias("set_code"))
+    s = sets.select(F.col("id").alias("set_id"), F.col("code").alias("set_code"))
     per_printing = p.join(c, "card_id").join(s, "set_id").join(flags, "printing_id", "left")
     per_set = per_printing.groupBy("set_code").agg(
         F.count(F.lit(1)).alias("printings"),

@@ -26,7 +26,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvault.operators.joins import bounded_broadcast
 from cardvault.operators.merge import fold_by_key, stable_id
 from cardvault.plans.feeds import MAX_PAGES, CatalogRun, applied_rows
 from cardvault.session import scratch_dir
@@ -83,7 +82,7 @@ def _merged_sets(pages, sets: DataFrame, kind: str) -> DataFrame:
 
 
 def _set_codes(sets: DataFrame) -> DataFrame:
-    return bounded_broadcast(sets, F.col("id").alias("set_id"), F.col("code").alias("set_code"))
+    return sets.select(F.col("id").alias("set_id"), F.col("code").alias("set_code"))
 
 
 def card_upsert(pages, cards: DataFrame, sets: DataFrame) -> DataFrame:
@@ -264,7 +263,7 @@ def catalog_key_resolve(pages, cards: DataFrame, sets: DataFrame) -> DataFrame:
     run = CatalogRun.of(pages)
     rows = run.typed.filter((F.col("kind") == "card") & F.col("reject_reason").isNull())
     c = cards.select(F.col("number"), F.col("id").alias("card_id"))
-    s = bounded_broadcast(sets, F.col("code").alias("set_code"), F.col("id").alias("set_id"))
+    s = sets.select(F.col("code").alias("set_code"), F.col("id").alias("set_id"))
     return rows.join(c, "number").join(s, "set_code").select("run_id", "page", "pos", "number", "set_code",
                                                                 "card_id", "set_id")
 

@@ -20,7 +20,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardvault.operators.joins import bounded_broadcast
 from cardvault.operators.latest import newest_per_group, newest_where
 from cardvault.plans import views
 from cardvault.session import scratch_dir
@@ -65,8 +64,8 @@ def _held(items, printings, cards, sets, source="OJA") -> DataFrame:
         "acquired_date")
     p = printings.select(F.col("id").alias("printing_id"), "card_id", "language")
     c = cards.select(F.col("id").alias("card_id"), "set_id", F.col("number").alias("card_number"))
-    s = bounded_broadcast(sets, F.col("id").alias("set_id"), F.col("code").alias("set_code"),
-                          F.col("name").alias("set_name"))
+    s = sets.select(F.col("id").alias("set_id"), F.col("code").alias("set_code"),
+                    F.col("name").alias("set_name"))
     return held.join(p, "printing_id").join(c, "card_id").join(s, "set_id")
 
 

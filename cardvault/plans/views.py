@@ -6,10 +6,8 @@ functions read the stored tables under a root folder first.
 Scale notes. ``price_point`` is by far the largest table and one printing may
 hold a large share of its rows. Prices are always reduced per printing with a
 partially aggregated ``groupBy`` before any join, so no join sees the hot key
-with more than one row. ``card_set`` is one catalog of a few thousand sets,
-so it is broadcast once its row count is checked against a bound; every other
-join is left to adaptive execution, which broadcasts only a side measured
-small at run time.
+with more than one row. How each join runs is left to adaptive execution,
+which broadcasts only a side measured small at run time.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvault.operators.joins import bounded_broadcast
 from cardvault.operators.latest import newest_per_group, newest_where, oldest_per_group
 from cardvault.sources.tables import Tables
 from cardvault.plans.memo import shared_plan
@@ -95,8 +92,8 @@ def collection_by_source(items: DataFrame, source: str = "OJA") -> DataFrame:
 
 
 def _sets(sets: DataFrame) -> DataFrame:
-    return bounded_broadcast(sets, F.col("id").alias("set_id"), F.col("code").alias("set_code"),
-                             F.col("name").alias("set_name"))
+    return sets.select(F.col("id").alias("set_id"), F.col("code").alias("set_code"),
+                       F.col("name").alias("set_name"))
 
 
 def collection_enriched(items: DataFrame, printings: DataFrame, cards: DataFrame, sets: DataFrame) -> DataFrame:

@@ -43,18 +43,8 @@ def test_price_scan_reads_only_needed_columns(spark, small_root):
     assert "product_id" not in schema and "created_at" not in schema
 
 
-def test_broadcast_only_within_checked_bound(spark):
-    from pyspark.sql import functions as F
-
-    from cardvault.operators.joins import bounded_broadcast
-
-    def hinted(df):
-        return "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
-
-    dim = spark.range(10).withColumn("code", F.concat(F.lit("S"), F.col("id").cast("string")))
-    small = bounded_broadcast(dim, "id", "code", max_rows=10)
-    large = bounded_broadcast(dim, "id", "code", max_rows=9)
-    assert hinted(small) and not hinted(large)
-    assert small.columns == large.columns == ["id", "code"]
-    facts = spark.range(100).withColumn("id", F.col("id") % 12)
-    assert facts.join(large, "id").count() == facts.join(small, "id").count() == 84
+@pytest.mark.parametrize("name", ["app_collection", "collection_enriched", "price_coverage", "collection_value"])
+def test_building_a_plan_starts_no_job(spark, small_root, name):
+    spark.sparkContext.setJobGroup(f"plan {name}", "builds a plan only")
+    JOBS[name](spark, small_root)
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup(f"plan {name}")) == []
