@@ -79,6 +79,28 @@ def test_repeated_passages_keep_their_first_copy(spark, nothing):
     assert sentence_spans.remove_repeated_passages(nothing).count() == 0
 
 
+HAN = "".join(map(chr, range(0x4E00, 0x5E00)))
+
+
+@pytest.mark.parametrize("letters, space, count, end", [("abcdefghijklmnopqrstuvwxyz", " ", 60, ""), (HAN, "", 40, ""), (HAN, "", 40, "。")])
+def test_a_passage_in_running_text_is_found_at_any_offset(spark, letters, space, count, end):
+    draw = random.Random(3)
+
+    def running(count):
+        return space.join("".join(draw.choice(letters) for _ in range(4)) + end * (i % 3 == 2) for i in range(count))
+
+    passage = running(count)
+    texts = [running(30) + space + passage + space + running(30)]
+    texts += [running(before) + space + passage + space + running(40) for before in range(1, 26)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(sentence_spans.remove_repeated_passages(table), "cleaned")
+    assert found[0].text == texts[0]
+    for doc, text in enumerate(texts[1:], 1):
+        before, _, after = text.partition(passage)
+        assert found[doc].text.startswith(before) and found[doc].text.endswith(after)
+        assert len(found[doc].text) - len(before) - len(after) < 0.5 * len(passage)
+
+
 def test_vector_search_is_exact(spark):
     draw = random.Random(3)
     rows = [(i, [draw.randrange(-50, 50) for _ in range(8)]) for i in range(400)]
