@@ -35,8 +35,10 @@ FILTERS = {1: 16, 2: 8, 3: 8}  # number of filters by width in words
 CUT = 0.7
 # At most this many labelled rows are fetched for training, drawn by a hash of their id.
 TRAINING_ROWS = 12_000
-# Training reads texts in stretches of this many words; scoring reads whole texts.
-TRAINING_WORDS = 2_000
+# Their whole texts are read. If these have more bytes together, fewer rows are drawn.
+TRAINING_BYTES = 48 << 20
+# Words whose filter values are held at once in training.
+STRETCH = 1 << 16
 # Texts seen in one training step, and the least number of steps.
 BATCH, STEPS = 64, 600
 BEGINNING = 4  # bytes
@@ -110,22 +112,23 @@ def _train(words: np.ndarray, first: np.ndarray, toxic: np.ndarray, rate: float
     for _ in range(max(3, -(-STEPS // batches))):
         for batch in np.array_split(draw.permutation(len(toxic)), batches):
             step += 1
-            maxima, winners = [], []
-            for text in batch:
-                own = words[first[text]:first[text + 1]]
-                vectors = model.vectors[own].sum(1)
-                for width, parts in model.filters.items():
-                    if len(own) < width:
-                        maxima.append(np.zeros(parts.shape[2], np.float32))
-                        winners.append(np.full(parts.shape[2], -1))
-                        continue
-                    total = sum(vectors[i:len(own) - width + 1 + i] @ parts[i] for i in range(width))
-                    best = total.argmax(0)
-                    top = total[best, np.arange(parts.shape[2])]
-                    maxima.append(np.maximum(top, 0))
-                    winners.append(np.where(top > 0, first[text] + best, -1))
-            maxima = np.concatenate(maxima).reshape(len(batch), -1)
-            winners = np.concatenate(winners).reshape(len(batch), -1)
+            maxima = np.zeros((len(batch), len(model.weights)), np.float32)
+            winners = np.full(maxima.shape, -1)
+            for row, text in enumerate(batch):
+                for begin in range(first[text], first[text + 1], STRETCH):
+                    # Stretches overlap, so that every place of a filter lies in one.
+                    own = words[begin:min(begin + STRETCH + max(FILTERS) - 1, first[text + 1])]
+                    vectors, at = model.vectors[own].sum(1), 0
+                    for width, parts in model.filters.items():
+                        count = parts.shape[2]
+                        if len(own) >= width:
+                            total = sum(vectors[i:len(own) - width + 1 + i] @ parts[i] for i in range(width))
+                            best = total.argmax(0)
+                            top = total[best, np.arange(count)]
+                            higher = np.flatnonzero(top > maxima[row, at:at + count])
+                            maxima[row, at + higher] = top[higher]
+                            winners[row, at + higher] = begin + best[higher]
+                        at += count
             error = (1 / (1 + np.exp(-(maxima @ model.weights + model.bias))) - toxic[batch]) / len(batch)
             back = error[:, None] * model.weights
             touched, gradients, at = [], [], 0
@@ -168,35 +171,37 @@ def train_toxicity_model(labelled: DataFrame, *, doc_id: str = "doc_id", text: s
                          language: str = "lang", rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from rows with a text, a 0/1 label and a language; rows without a label are left out.
 
-    At most about ``rows`` rows are used, the same ones each time. A fifth of
-    them is held back to calibrate the cuts. Without labelled rows, or with one
-    class only, the model is untrained and scores every text low.
+    At most about ``rows`` rows are used, the same ones each time, each with its
+    whole text. A fifth of them is held back to calibrate the cuts on the scores
+    that ``score_toxicity`` gives them. Without labelled rows, or with one class
+    only, the model is untrained and scores every text low.
     """
     labelled = labelled.filter(F.col(toxic).isNotNull()).select(
-        F.coalesce(F.substring_index(F.lower(text), " ", TRAINING_WORDS), F.lit("")).alias("text"),
-        F.col(toxic).cast("int").alias("toxic"), F.col(language).alias("language"), F.xxhash64(doc_id).alias("draw"))
-    count = labelled.count()
-    if count > rows:
-        labelled = labelled.filter(F.pmod("draw", F.lit(1_000_000)) < int(1_000_000 * rows / count))
-    table = labelled.toArrow().sort_by([("draw", "ascending"), ("text", "ascending")]).combine_chunks()
+        F.coalesce(text, F.lit("")).alias("text"), F.col(toxic).cast("int").alias("toxic"), F.col(language).alias("language"),
+        F.xxhash64(doc_id).alias("draw"))
+    place, held = F.pmod("draw", F.lit(1_000_000)), F.pmod("draw", F.lit(5)) == 0
+    share = min(1.0, rows / max(1, labelled.count()))
+    size = labelled.filter(place < int(1_000_000 * share)).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    drawn = labelled.filter(place < int(1_000_000 * share * min(1.0, TRAINING_BYTES / max(1, size))))
+    table = drawn.filter(~held).select("text", "toxic", "draw").toArrow().sort_by([("draw", "ascending"), ("text", "ascending")]).combine_chunks()
     answers = table["toxic"].to_numpy().astype(np.float32)
-    languages = np.array(table["language"].to_pylist(), object)
     if not 0 < answers.sum() < len(answers):
         return ToxicityModel.fresh()
-    # Piece by piece, as the hashes and filter values of all words at once would take far more room than the texts.
+    # Piece by piece, as the hashes of all words at once would take far more room than the texts.
     pieces = [hashed_words(piece.column("text")) for piece in slices(iter(table.to_batches()), "text")]
     del table
-    held = np.arange(len(answers)) % 5 == 0
     sizes = np.concatenate([np.diff(first) for _, first in pieces])
-    learnt = np.concatenate([words for words, _ in pieces])[np.repeat(~held, sizes)]
-    model = _train(learnt, np.concatenate([[0], np.cumsum(sizes[~held])]), answers[~held])
-    tables = model.tables()
-    logits = np.concatenate([model.logits(words, first, tables) for words, first in pieces])
-    shift = np.log(CUT / (1 - CUT)) - _best_cut(logits[held], answers[held])
+    model = _train(np.concatenate([words for words, _ in pieces]), np.concatenate([[0], np.cumsum(sizes)]), answers)
+    scored = score_toxicity(drawn.filter(held), model, language="language", into="found", keep=["toxic", "language"])
+    scored = scored.select("toxic", "language", "found.score").toArrow()
+    answers, languages = scored["toxic"].to_numpy().astype(np.float32), np.array(scored["language"].to_pylist(), object)
+    scores = np.clip(scored["score"].to_numpy(), 1e-15, 1 - 1e-15)
+    logits = np.log(scores / (1 - scores))
+    shift = np.log(CUT / (1 - CUT)) - _best_cut(logits, answers)
     model.bias += float(shift)
     logits += shift
     for name in {x for x in languages if x is not None}:
-        some = held & (languages == name)
+        some = languages == name
         if 10 <= answers[some].sum():
             model.cuts[name] = float(1 / (1 + np.exp(-_best_cut(logits[some], answers[some]))))
     return model

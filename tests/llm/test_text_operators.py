@@ -187,6 +187,15 @@ def test_toxicity_is_learnt_from_words(spark, nothing):
     assert toxicity.score_toxicity(nothing, untrained).count() == 0
 
 
+def test_toxicity_is_learnt_from_the_end_of_long_texts(spark):
+    draw = random.Random(6)
+    rows = [(i, words(draw, 30 if i % 4 else 2100) + " vile7" * (i % 8 == 0), "en", int(i % 8 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").repartition(4)
+    model = toxicity.train_toxicity_model(table.filter("doc_id < 300"))
+    found = toxicity.score_toxicity(table.filter("doc_id >= 300"), model).collect()
+    assert sum((row.toxicity.score >= toxicity.CUT) == bool(row.toxic) for row in found) >= 97
+
+
 @pytest.mark.parametrize("size, percent", [(3, 85), (5, 80)])
 def test_near_copies_are_grouped(spark, size, percent):
     """Chains of edited copies, a crowd around one text, and texts that share a passage only."""
