@@ -29,13 +29,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvault.llm.arrays import SpanHashes, mix, signed, slices, utf8, without_spans
-from cardvault.llm.columns import add_column
+from cardvault.llm.arrays import SpanHashes, mix, signed, slices, utf8
+from cardvault.llm.columns import add_column, free_name, map_batches
 from cardvault.session import scratch_dir
 
 # An anchor's part of the passage length, and the number of stretches from which an anchor isn't gathered.
-GRAM_SHARE, CROWD = 0.5, 100
+GRAM_SHARE, CROWD = 0.5, 1000
 TRIMMED = "struct<kept: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>"
+# Bytes of text that are looked at together.
+WINDOW = 1 << 20
 # Suffixes sorted at once.
 _AT_ONCE = 1 << 21
 
@@ -59,30 +61,40 @@ def _stretches(documents: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
             data, offsets = utf8(piece.column("text"))
-            count = len(data) - length + 1
-            if count <= 0:
-                continue
-            hashes, at = SpanHashes(data), np.arange(len(data) - gram + 1)
-            grams = hashes(at, at + gram)
-            # The upper half of a hash with the place below it: the least value also tells its place.
-            least = sliding_least((grams & ~np.uint64(0xFFFFFFFF)) | at.astype(np.uint64), length - gram + 1)
-            anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            text = np.repeat(np.arange(piece.num_rows), np.diff(offsets))[:count]
-            inside = at[:count] + length <= offsets[text + 1]
-            new = np.ones(count, bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
-            begin = np.flatnonzero(new)
-            end = np.append(begin[1:], count)
-            begin, end = begin[inside[begin]], end[inside[begin]]
-            anchors = grams[anchor[begin]]
-            # Stretches are alike only if their anchor lies at the same distance.
-            reach = mix(hashes(begin, end - 1 + length) + mix(anchors) + (anchor[begin] - begin).astype(np.uint64))
-            owner = pa.array(text[begin])
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id").take(owner), piece.column("row").take(owner), pa.array((begin - offsets[text[begin]])),
-                 pa.array(end - begin), signed(anchors), signed(reach)], names=["doc_id", "row", "start", "starts", "anchor", "reach"])
-
-    return documents.mapInArrow(run, "doc_id bigint, row bigint, start bigint, starts bigint, anchor bigint, reach bigint")
+            # A long text is read window by window. A window's end may part a stretch, so that it is looked at more closely.
+            for low in range(0, len(data) - length + 1, WINDOW):
+                part = data[low:low + WINDOW + length - 1]
+                count = len(part) - length + 1
+                hashes, at = SpanHashes(part), np.arange(len(part) - gram + 1)
+                grams = hashes(at, at + gram)
+                # The upper half of a hash with the place below it: the least value also tells its place.
+                least = sliding_least((grams & ~np.uint64(0xFFFFFFFF)) | at.astype(np.uint64), length - gram + 1)
+                anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+                text = np.repeat(np.arange(piece.num_rows), np.diff(np.clip(offsets, low, low + count)))
+                inside = at[:count] + (low + length) <= offsets[text + 1]
+                new = np.ones(count, bool)
+                new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
+                begin = np.flatnonzero(new)
+                end = np.append(begin[1:], count)
+                begin, end = begin[inside[begin]], end[inside[begin]]
+                anchors = grams[anchor[begin]]
+                # Stretches are alike only if their anchor lies at the same distance.
+                reach = mix(hashes(begin, end - 1 + length) + mix(anchors) + (anchor[begin] - begin).astype(np.uint64))
+                owner = pa.array(text[begin])
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("doc_id").take(owner), piece.column("row").take(owner), pa.array(begin + low - offsets[text[begin]]),
+                     pa.array(end - begin), signed(anchors), signed(reach)], names=["doc_id", "row", "start", "starts", "anchor", "reach"])
+
+    return map_batches(documents, run, "doc_id bigint, row bigint, start bigint, starts bigint, anchor bigint, reach bigint")
+
+
+def _passage_hashes(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """The hashes of the passages that start at the given places, found window by window."""
+    out, windows = np.empty(len(at), np.uint64), at // WINDOW
+    for window in np.unique(windows):
+        some, low = windows == window, window * WINDOW
+        out[some] = SpanHashes(data[low:low + WINDOW + length - 1])(at[some] - low, at[some] - low + length)
+    return out
 
 
 def _suffixes(documents: DataFrame, length: int) -> DataFrame:
@@ -90,22 +102,26 @@ def _suffixes(documents: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
             data, offsets = utf8(piece.column("text"))
-            hashes = SpanHashes(data)
             lists = piece.column("stretches")
             parts = lists.flatten()
             owner = np.repeat(np.arange(piece.num_rows), lists.value_lengths().to_numpy())
             begin = offsets[owner] + parts.field("start").to_numpy()
             sizes = parts.field("starts").to_numpy()
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            at = np.repeat(begin - ends[:-1], sizes) + np.arange(ends[-1])
-            suffixes = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), signed(hashes(at, at + length)))
-            yield pa.RecordBatch.from_arrays(
-                [parts.field("reach"), parts.field("anchor"), parts.field("crowded"), piece.column("doc_id").take(pa.array(owner)),
-                 piece.column("row").take(pa.array(owner)), parts.field("start"), suffixes],
-                names=["reach", "anchor", "crowded", "doc_id", "row", "start", "suffixes"])
-
-    return documents.mapInArrow(
-        run, "reach bigint, anchor bigint, crowded boolean, doc_id bigint, row bigint, start bigint, suffixes array<bigint>")
+            order = np.argsort(begin, kind="stable")
+            # Stretches with about a window of starts in all are looked at together.
+            for some in np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // WINDOW)) + 1):
+                own = sizes[some]
+                ends = np.concatenate([[0], np.cumsum(own)])
+                at = np.repeat(begin[some] - ends[:-1], own) + np.arange(ends[-1])
+                suffixes = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), signed(_passage_hashes(data, at, length)))
+                taken, rows = parts.take(pa.array(some)), pa.array(owner[some])
+                yield pa.RecordBatch.from_arrays(
+                    [taken.field("reach"), taken.field("anchor"), taken.field("crowded"), piece.column("doc_id").take(rows),
+                     piece.column("row").take(rows), taken.field("start"), suffixes],
+                    names=["reach", "anchor", "crowded", "doc_id", "row", "start", "suffixes"])
+
+    return map_batches(
+        documents, run, "reach bigint, anchor bigint, crowded boolean, doc_id bigint, row bigint, start bigint, suffixes array<bigint>")
 
 
 def _sorted_matches(suffixes: DataFrame, keep_first: bool) -> DataFrame:
@@ -172,8 +188,9 @@ def trim_repeated_passages(documents: DataFrame, *, length: int = 400, keep_firs
     the first. A column called ``into`` is replaced.
     """
     spark, folder = documents.sparkSession, scratch_dir(documents.sparkSession, "repeats")
-    source = documents.drop(into).withColumn("_row", F.xxhash64(F.col(doc_id).cast("long"), text))
-    plain = source.select(F.col(doc_id).cast("long").alias("doc_id"), F.col("_row").alias("row"), F.col(text).alias("text"))
+    row, marks = free_name(documents, "row"), free_name(documents, "marks")
+    source = documents.drop(into).withColumn(row, F.xxhash64(F.col(doc_id).cast("long"), text))
+    plain = source.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(row).alias("row"), F.col(text).alias("text"))
 
     def stored(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
@@ -192,15 +209,16 @@ def trim_repeated_passages(documents: DataFrame, *, length: int = 400, keep_firs
     repeated = stored(kinds.join(matches, "reach", "left").filter("n > 1 or matched is not null").select("reach", "first", "n", "matched"), "repeated")
     is_first = (F.col("row") == F.col("first.row")) & (F.col("start") == F.col("first.start"))
     partly = is_first if keep_first else F.col("n") == 1
-    marks = (stretches.select("row", "start", "starts", "reach").join(repeated, "reach")
+    # Copies of a row share its marks, so each is taken once.
+    found = (stretches.select("row", "start", "starts", "reach").join(repeated, "reach")
              .select("row", F.struct("start", "starts", F.when(partly, F.coalesce("matched", F.array().cast("array<bigint>"))).alias("matched")).alias("mark"))
-             .groupBy(F.col("row").alias("_row")).agg(F.collect_list("mark").alias("_marks")))
+             .groupBy(F.col("row").alias(row)).agg(F.collect_set("mark").alias(marks)))
 
     def make():
         def judge(piece: pa.RecordBatch) -> pa.Array:
             data, offsets = utf8(piece.column(text))
             begin, end = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for at, marked in zip(offsets, piece.column("_marks")):
+            for at, marked in zip(offsets, piece.column(marks)):
                 if marked.is_valid:
                     parts = marked.values
                     whole = parts.field("matched").is_null().to_numpy(zero_copy_only=False)
@@ -209,25 +227,34 @@ def trim_repeated_passages(documents: DataFrame, *, length: int = 400, keep_firs
                     single = np.repeat(start, sizes) + parts.field("matched").flatten().to_numpy()
                     begin += [start[whole], single]
                     end += [(start + starts - 1)[whole] + length, single + length]
-            begin, end = np.concatenate(begin), np.concatenate(end)
-            edges = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
-            gone = np.cumsum(edges[:-1]) > 0
-            opens = gone.copy()
-            opens[1:] &= ~gone[:-1]
-            border = offsets[:-1][offsets[:-1] < len(data)]
-            opens[border] = gone[border]
-            removed, spans = (np.concatenate([[0], np.cumsum(x)])[offsets] for x in (gone, opens))
-            kept = without_spans(data, offsets, begin, end)
-            return pa.StructArray.from_arrays(
-                [kept.cast(pa.binary()), pa.array(np.diff(offsets)), pa.array(np.diff(removed)), pa.array(np.diff(spans))],
-                names=["kept", "n_bytes", "n_removed", "n_spans"])
+            return _without(data, offsets, np.concatenate(begin), np.concatenate(end))
 
         return judge
 
-    marked = source.join(marks, "_row", "left").drop("_row")
+    marked = source.join(found, row, "left").drop(row)
     return add_column(marked, text, into, TRIMMED, make, [c for c in (keep or documents.columns) if c != into])
 
 
+def _without(data: np.ndarray, offsets: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
+    """What is left of texts without the given places, which may overlap, with the counts of ``TRIMMED``."""
+    order = np.argsort(begin, kind="stable")
+    begin, reach = begin[order], np.maximum.accumulate(end[order])
+    owner = np.searchsorted(offsets, begin, "right") - 1
+    new = np.ones(len(begin), bool)
+    new[1:] = (begin[1:] > reach[:-1]) | (owner[1:] != owner[:-1])
+    opens, closes = begin[new], reach[np.append(new[1:], True)] if len(begin) else reach
+    owner, rows = owner[new], len(offsets) - 1
+    removed = np.bincount(owner, closes - opens, minlength=rows).astype(np.int64)
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[opens] += 1
+    edges[closes] -= 1
+    left = offsets - np.concatenate([[0], np.cumsum(removed)])
+    kept = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), rows, [None, pa.py_buffer(left), pa.py_buffer(data[np.cumsum(edges[:-1], dtype=np.int8) == 0])])
+    return pa.StructArray.from_arrays([kept.cast(pa.binary()), pa.array(np.diff(offsets)), pa.array(removed), pa.array(np.bincount(owner, minlength=rows))],
+                                      names=["kept", "n_bytes", "n_removed", "n_spans"])
+
+
 def repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:
     """Per document: how much of it stands in 400-byte passages found elsewhere too, and a digest of the rest."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
