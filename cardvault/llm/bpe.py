@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cardvault.llm.arrays import utf8
 from cardvault.llm.columns import add_column
-from cardvault.llm.pieces import PieceEncoder, Rows, WordSplitter, byte_letters, take_rows, vocabulary_text
+from cardvault.llm.pieces import TEXT_AT_ONCE, PieceEncoder, Rows, WordSplitter, byte_letters, take_rows, vocabulary_text
 
 _NO_MERGE = np.int64(1) << 62
 # Symbols of the words that are merged together; bounds the memory of the trees.
@@ -129,6 +130,12 @@ class BytePairEncoder:
         return self.merge((symbols, np.diff(offsets)))
 
 
+@lru_cache(1)
+def _encoder(vocabulary: str) -> PieceEncoder:
+    """The encoder of a worker process, which keeps it with the words it remembers."""
+    return PieceEncoder(WordSplitter(vocabulary, BytePairEncoder(vocabulary)))
+
+
 class Decoder:
     """Turns rows of token ids into texts."""
 
@@ -157,7 +164,7 @@ def encode(documents: DataFrame, *, text: str = "text", into: str = "ids", vocab
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary_text(vocabulary))
 
     def make():
-        encoder = PieceEncoder(WordSplitter(shared.value, BytePairEncoder(shared.value)))
+        encoder = _encoder(shared.value)
 
         def judge(piece: pa.RecordBatch) -> pa.Array:
             ids, offsets = encoder(piece.column(text))
@@ -165,7 +172,7 @@ def encode(documents: DataFrame, *, text: str = "text", into: str = "ids", vocab
 
         return judge
 
-    return add_column(documents, text, into, "array<int>", make, keep)
+    return add_column(documents, text, into, "array<int>", make, keep, TEXT_AT_ONCE)
 
 
 def decode(documents: DataFrame, *, ids: str = "ids", into: str = "decoded", vocabulary: str | None = None,
@@ -199,7 +206,7 @@ def encode_and_decode(documents: DataFrame, *, text: str = "text", into: str = "
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary_text(vocabulary))
 
     def make():
-        encoder, decoder = PieceEncoder(WordSplitter(shared.value, BytePairEncoder(shared.value))), Decoder(shared.value)
+        encoder, decoder = _encoder(shared.value), Decoder(shared.value)
 
         def judge(piece: pa.RecordBatch) -> pa.Array:
             ids, offsets = encoder(piece.column(text))
@@ -209,7 +216,7 @@ def encode_and_decode(documents: DataFrame, *, text: str = "text", into: str = "
 
         return judge
 
-    return add_column(documents, text, into, "struct<ids: array<int>, decoded: string>", make, keep)
+    return add_column(documents, text, into, "struct<ids: array<int>, decoded: string>", make, keep, TEXT_AT_ONCE)
 
 
 def bpe_round_trip_job(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,9 @@ VOCABULARY = "word_bpe_49k.json"
 # A worker remembers this many pieces, the common ones among them as they come early; it encodes the others anew.
 REMEMBERED_PIECES = 600_000
 
+# Bytes of text that are encoded together; the more, the fewer times a common piece is looked up.
+TEXT_AT_ONCE = 4 << 20
+
 # Rows of different lengths: all values in a row, and the length of each row.
 Rows = tuple[np.ndarray, np.ndarray]
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 import struct
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardvault.llm.columns import add_column
-from cardvault.llm.pieces import PieceEncoder, Rows, WordSplitter, byte_letters, vocabulary_text
+from cardvault.llm.pieces import TEXT_AT_ONCE, PieceEncoder, Rows, WordSplitter, byte_letters, vocabulary_text
 from cardvault.session import scratch_dir
 
 # Numbers of the seekable format: skippable frame, end of the table, and "has checksums".
@@ -79,21 +80,27 @@ class FrameFile:
         return np.frombuffer(self._frame(place), "<u4")
 
 
+@lru_cache(1)
+def _library_encoder(vocabulary: str) -> PieceEncoder:
+    """An encoder around the tokenizers library. It stays in the worker process with the words it remembers."""
+    from tokenizers import Tokenizer
+
+    tokenize = Tokenizer.from_str(vocabulary).model.tokenize
+    letters = dict(enumerate(byte_letters()))
+
+    def encode(words: list[str]) -> Rows:
+        rows = [[token.id for token in tokenize(word.encode().decode("latin-1").translate(letters))] for word in words]
+        return (np.fromiter((i for row in rows for i in row), np.int32), np.fromiter(map(len, rows), np.int64, len(rows)))
+
+    return PieceEncoder(WordSplitter(vocabulary, encode))
+
+
 def _compressed(documents: DataFrame, doc_id: str, text: str, vocabulary: str | None, end_id: int | None) -> DataFrame:
     """One frame for each document: its id, the compressed token ids, their size and checksum."""
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary_text(vocabulary))
 
     def make():
-        from tokenizers import Tokenizer
-
-        tokenize = Tokenizer.from_str(shared.value).model.tokenize
-        letters = dict(enumerate(byte_letters()))
-
-        def encode(words: list[str]) -> Rows:
-            rows = [[token.id for token in tokenize(word.encode().decode("latin-1").translate(letters))] for word in words]
-            return (np.fromiter((i for row in rows for i in row), np.int32), np.fromiter(map(len, rows), np.int64, len(rows)))
-
-        encoder = PieceEncoder(WordSplitter(shared.value, encode))
+        encoder = _library_encoder(shared.value)
         compress = zstandard.ZstdCompressor(level=LEVEL).compress
         end = b"" if end_id is None else struct.pack("<I", end_id)
 
@@ -109,7 +116,7 @@ def _compressed(documents: DataFrame, doc_id: str, text: str, vocabulary: str |
 
     source = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     text = "text"
-    return add_column(source, text, "frame", "struct<data: binary, size: bigint, checksum: bigint>", make, ["doc_id"])
+    return add_column(source, text, "frame", "struct<data: binary, size: bigint, checksum: bigint>", make, ["doc_id"], TEXT_AT_ONCE)
 
 
 def write_token_frames(documents: DataFrame, folder: str, *, doc_id: str = "doc_id", text: str = "text",
