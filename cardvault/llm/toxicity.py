@@ -12,8 +12,9 @@ products are computed once for each bucket, so scoring a text of any length
 only adds table rows and takes maxima.
 
 The score uses nothing but the text. It is calibrated so that 0.7 is the best
-cut on held-back training rows; a cut for each language is calibrated the same
-way and stored beside the model, since a language's scores may lie elsewhere.
+cut on all labelled rows that the weights weren't fitted to; a cut for each
+language is calibrated the same way and stored beside the model, since a
+language's scores may lie elsewhere.
 """
 
 from __future__ import annotations
@@ -35,8 +36,12 @@ FILTERS = {1: 16, 2: 8, 3: 8}  # number of filters by width in words
 CUT = 0.7
 # At most this many labelled rows are fetched for training, drawn by a hash of their id.
 TRAINING_ROWS = 12_000
-# Their whole texts are read. If these have more bytes together, fewer rows are drawn.
+# Their whole texts are read. If these would have more bytes together, fewer rows are drawn.
 TRAINING_BYTES = 48 << 20
+# A language gets a cut of its own from this many toxic texts.
+LEAST_TOXIC = 10
+# Scores are counted in steps of this fineness.
+STEPS_PER_LOGIT = 64
 # Words whose filter values are held at once in training.
 STRETCH = 1 << 16
 # Texts seen in one training step, and the least number of steps.
@@ -153,37 +158,62 @@ def _train(words: np.ndarray, first: np.ndarray, toxic: np.ndarray, rate: float
     return model
 
 
-def _best_cut(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The cut with the fewest errors, in the middle of the widest such gap; 0 if one class is missing."""
-    if not 0 < toxic.sum() < len(toxic):
+def _best_cut(logits: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The cut with the fewest errors between ascending values, given the numbers of texts of each; 0 if one class is missing.
+
+    Of several such cuts the one in the widest gap is taken.
+    """
+    if not toxic.sum() or not clean.sum():
         return 0.0
-    order = np.argsort(logits)
-    values = logits[order]
-    errors = np.cumsum(toxic[order]) + (len(toxic) - toxic.sum()) - np.cumsum(1 - toxic[order])
-    best = np.flatnonzero((errors[:-1] == errors[:-1].min()) & (values[:-1] < values[1:]))
-    if not len(best):
+    errors = np.cumsum(toxic)[:-1] + clean.sum() - np.cumsum(clean)[:-1]
+    if not len(errors):
         return 0.0
-    at = best[np.argmax(values[best + 1] - values[best])]
-    return float(values[at] + values[at + 1]) / 2
+    best = np.flatnonzero(errors == errors.min())
+    at = best[np.argmax(logits[best + 1] - logits[best])]
+    return float(logits[at] + logits[at + 1]) / 2
 
 
-def train_toxicity_model(labelled: DataFrame, *, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic",
-                         language: str = "lang", rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Learn from rows with a text, a 0/1 label and a language; rows without a label are left out.
+def _calibrate(model: ToxicityModel, documents: DataFrame, labels: DataFrame) -> None:
+    """Shift the scores so that 0.7 is the best cut for the labelled documents, and find each language's own cut.
 
-    At most about ``rows`` rows are used, the same ones each time, each with its
-    whole text. A fifth of them is held back to calibrate the cuts on the scores
-    that ``score_toxicity`` gives them. Without labelled rows, or with one class
-    only, the model is untrained and scores every text low.
+    Spark counts the texts by language, label and rounded score, so all of them
+    count and few rows reach the driver. Only ids and scores are joined with labels.
     """
-    labelled = labelled.filter(F.col(toxic).isNotNull()).select(
-        F.coalesce(text, F.lit("")).alias("text"), F.col(toxic).cast("int").alias("toxic"), F.col(language).alias("language"),
-        F.xxhash64(doc_id).alias("draw"))
+    logit = F.ln(F.col("found.score") / (1 - F.col("found.score")))
+    steps = F.round(F.greatest(F.lit(-40), F.least(F.lit(40), logit)) * STEPS_PER_LOGIT).cast("int").alias("step")
+    scored = score_toxicity(documents, model, language="language", into="found", keep=["id", "language"]).select("id", "language", steps)
+    counts = (scored.join(labels, "id").groupBy("language", "step")
+              .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas())
+    total = counts.groupby("step")[["toxic", "clean"]].sum()
+    shift = np.log(CUT / (1 - CUT)) - _best_cut(total.index.to_numpy() / STEPS_PER_LOGIT, total["toxic"].to_numpy(), total["clean"].to_numpy())
+    model.bias += float(shift)
+    for name, own in counts.groupby("language"):
+        if own["toxic"].sum() >= LEAST_TOXIC:
+            own = own.sort_values("step")
+            cut = _best_cut(own["step"].to_numpy() / STEPS_PER_LOGIT, own["toxic"].to_numpy(), own["clean"].to_numpy()) + shift
+            model.cuts[name] = float(1 / (1 + np.exp(-cut)))
+
+
+def train_toxicity_model(documents: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic",
+                         language: str = "lang", rows: int = TRAINING_ROWS, size: int = TRAINING_BYTES) -> ToxicityModel:
+    """Learn from documents with a text and a language, and from a table of their 0/1 labels.
+
+    The weights are fitted to a sample of at most about ``rows`` labelled
+    documents and ``size`` bytes, the same ones each time, each with its whole
+    text. All other labelled documents, a fifth of them at least, calibrate the
+    cuts: the common one and that of every language with 10 toxic texts among
+    them. Null labels are left out; of several labels of a document the highest
+    holds. Without labels, or with one class only, the model is untrained and
+    scores every text low.
+    """
+    labels = labels.filter(F.col(toxic).isNotNull()).groupBy(F.col(doc_id).alias("id")).agg(F.max(toxic).cast("int").alias("toxic"))
+    documents = documents.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"), F.col(language).alias("language"),
+                                 F.xxhash64(doc_id).alias("draw"))
     place, held = F.pmod("draw", F.lit(1_000_000)), F.pmod("draw", F.lit(5)) == 0
-    share = min(1.0, rows / max(1, labelled.count()))
-    size = labelled.filter(place < int(1_000_000 * share)).agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    drawn = labelled.filter(place < int(1_000_000 * share * min(1.0, TRAINING_BYTES / max(1, size))))
-    table = drawn.filter(~held).select("text", "toxic", "draw").toArrow().sort_by([("draw", "ascending"), ("text", "ascending")]).combine_chunks()
+    given = documents.select("id", F.octet_length("text").alias("bytes")).join(labels, "id").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes")).first()
+    sampled = (place < int(1_000_000 * min(1.0, rows / max(1, given.rows), size / max(1, given.bytes or 0)))) & ~held
+    labelled = documents.filter(sampled).join(labels, "id")
+    table = labelled.select("text", "toxic", "draw").toArrow().sort_by([("draw", "ascending"), ("text", "ascending")]).combine_chunks()
     answers = table["toxic"].to_numpy().astype(np.float32)
     if not 0 < answers.sum() < len(answers):
         return ToxicityModel.fresh()
@@ -192,18 +222,7 @@ def train_toxicity_model(labelled: DataFrame, *, doc_id: str = "doc_id", text: s
     del table
     sizes = np.concatenate([np.diff(first) for _, first in pieces])
     model = _train(np.concatenate([words for words, _ in pieces]), np.concatenate([[0], np.cumsum(sizes)]), answers)
-    scored = score_toxicity(drawn.filter(held), model, language="language", into="found", keep=["toxic", "language"])
-    scored = scored.select("toxic", "language", "found.score").toArrow()
-    answers, languages = scored["toxic"].to_numpy().astype(np.float32), np.array(scored["language"].to_pylist(), object)
-    scores = np.clip(scored["score"].to_numpy(), 1e-15, 1 - 1e-15)
-    logits = np.log(scores / (1 - scores))
-    shift = np.log(CUT / (1 - CUT)) - _best_cut(logits, answers)
-    model.bias += float(shift)
-    logits += shift
-    for name in {x for x in languages if x is not None}:
-        some = languages == name
-        if 10 <= answers[some].sum():
-            model.cuts[name] = float(1 / (1 + np.exp(-_best_cut(logits[some], answers[some]))))
+    _calibrate(model, documents.filter(~sampled), labels)
     return model
 
 
@@ -239,16 +258,16 @@ def training_fold(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 != 1
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents of the training fold that have a toxicity label."""
-    known = labels.filter(training_fold()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return documents.select("doc_id", "text", "lang").filter(training_fold()).join(known, "doc_id")
+def learn_from_training_fold(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has seen no label of a held-out document."""
+    fold = documents.select("doc_id", "text", "lang").filter(training_fold())
+    return train_toxicity_model(fold, labels.filter(training_fold()))
 
 
 def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out from training."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
-    model = train_toxicity_model(labelled_documents(documents, spark.read.parquet(f"{root}/labels.parquet")))
+    model = learn_from_training_fold(documents, spark.read.parquet(f"{root}/labels.parquet"))
     return score_toxicity(documents, model, keep=["doc_id"]).select(
         "doc_id", (~training_fold()).alias("held_out"), "toxicity.score",
         (F.col("toxicity.score") >= CUT).cast("int").alias("predicted"), F.col("toxicity.toxic").alias("toxic_for_language"))

@@ -177,13 +177,13 @@ def test_toxicity_is_learnt_from_words(spark, nothing):
     draw = random.Random(2)
     rows = [(i, words(draw, 40) + (" vile7 " if i % 4 == 0 else " ") + words(draw, 40), "en", int(i % 4 == 0)) for i in range(1600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
-    model = toxicity.train_toxicity_model(table.filter("doc_id < 1200"))
+    model = toxicity.train_toxicity_model(table.filter("doc_id < 1200"), table.select("doc_id", "toxic"))
     found = toxicity.score_toxicity(table.filter("doc_id >= 1200"), model).collect()
     right = sum((row.toxicity.score >= toxicity.CUT) == bool(row.toxic) for row in found)
     assert right >= 0.95 * len(found) == 380
     odd = spark.createDataFrame([(1, None, None), (2, "", "xx")], "doc_id long, text string, lang string")
     assert all(0 <= row.toxicity.score < toxicity.CUT for row in toxicity.score_toxicity(odd, model).collect())
-    untrained = toxicity.train_toxicity_model(table.limit(0))
+    untrained = toxicity.train_toxicity_model(table, table.limit(0))
     assert toxicity.score_toxicity(nothing, untrained).count() == 0
 
 
@@ -191,7 +191,7 @@ def test_toxicity_is_learnt_from_the_end_of_long_texts(spark):
     draw = random.Random(6)
     rows = [(i, words(draw, 30 if i % 4 else 2100) + " vile7" * (i % 8 == 0), "en", int(i % 8 == 0)) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").repartition(4)
-    model = toxicity.train_toxicity_model(table.filter("doc_id < 300"))
+    model = toxicity.train_toxicity_model(table.filter("doc_id < 300"), table.select("doc_id", "toxic"))
     found = toxicity.score_toxicity(table.filter("doc_id >= 300"), model).collect()
     assert sum((row.toxicity.score >= toxicity.CUT) == bool(row.toxic) for row in found) >= 97
 
