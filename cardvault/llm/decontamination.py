@@ -158,8 +158,8 @@ def _occurrences(words: np.ndarray, first: np.ndarray, windows: Windows, rarest:
     return np.concatenate(starts), np.concatenate(found)
 
 
-def _find(documents: DataFrame, text: str, into: str, windows: Windows, keep: Sequence[str] | None) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast((windows, _rarest(windows, documents, text)))
+def _find(documents: DataFrame, corpus: DataFrame, text: str, into: str, windows: Windows, keep: Sequence[str] | None) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast((windows, _rarest(windows, corpus, text)))
 
     def make():
         known, rarest = shared.value
@@ -218,10 +218,11 @@ def find_benchmark_passages(documents: DataFrame, items: DataFrame, *, text: str
     blocks = max(1, math.ceil(size / ITEM_BLOCK_BYTES))
     found = documents.drop(into)
     for block in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).collect()
+        rows = items.filter(F.pmod(F.xxhash64("id", "words"), F.lit(blocks)) == block).collect()
         windows = Windows.of([r.id for r in rows], [r.words for r in rows], window, shingle)
         last = block == blocks - 1
-        found = _find(found, text, into, windows, keep if last else None)
+        # Shingles are counted in the table as given, not behind the blocks before.
+        found = _find(found, documents, text, into, windows, keep if last else None)
     return found
 
 

@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardvault.llm.arrays import SpanHashes, byte_class, lower_ascii, mix, run_hashes, signed, slices, utf8, word_spans
+from cardvault.llm.columns import free_name
 from cardvault.llm.components import link_components
 from cardvault.session import scratch_dir
 
@@ -281,9 +282,10 @@ def drop_near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", text:
     marked = documents.sparkSession.read.parquet(folder)
 
     def ids(condition: str) -> DataFrame:
-        return marked.filter(condition).select(F.col("doc_id").alias("_id"))
+        return marked.filter(condition).select(F.col("doc_id").alias(own))
 
-    same = F.col(doc_id).cast("long") == F.col("_id")
+    own = free_name(documents, "id")
+    same = F.col(doc_id).cast("long") == F.col(own)
     once = documents.join(ids("true"), same, "left_anti")
     return once.union(documents.join(ids("kept"), same, "left_semi").dropDuplicates([doc_id, text]))
 

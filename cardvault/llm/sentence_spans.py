@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardvault.llm.arrays import SpanHashes, byte_class, lower_ascii, signed, slices, utf8, without_spans, word_spans
-from cardvault.llm.columns import add_column
+from cardvault.llm.columns import add_column, free_name
 from cardvault.session import scratch_dir
 
 SENTENCES, SPAN_WORDS, SENTENCE_WORDS, NEIGHBOURS = 3, 20, 12, 3
@@ -122,19 +122,20 @@ def remove_repeated_passages(documents: DataFrame, *, doc_id: str = "doc_id", te
     ``into`` is replaced.
     """
     spark, folder = documents.sparkSession, scratch_dir(documents.sparkSession, "spans")
+    own, known = free_name(documents, "id"), free_name(documents, "spans")
     _spans(documents, doc_id, text).filter("doc_id is not null").write.parquet(f"{folder}/all")
     spans = spark.read.parquet(f"{folder}/all")
     (spans.groupBy("span").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
      .filter("keeper < last").select("span", "keeper").write.parquet(f"{folder}/repeated"))
     # Both sides are stored tables, so a span that very many documents share is split over tasks.
     later = (spans.join(spark.read.parquet(f"{folder}/repeated"), "span").filter("doc_id > keeper")
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("span").alias("_spans")))
-    marked = documents.drop(into).join(later, F.col(doc_id).cast("long") == F.col("_id"), "left").drop("_id")
+             .groupBy(F.col("doc_id").alias(own)).agg(F.collect_list("span").alias(known)))
+    marked = documents.drop(into).join(later, F.col(doc_id).cast("long") == F.col(own), "left").drop(own)
 
     def make():
         def judge(piece: pa.RecordBatch) -> pa.Array:
             found = Sentences(piece.column(text))
-            lists = piece.column("_spans")
+            lists = piece.column(known)
             owner = np.repeat(np.arange(piece.num_rows), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
             # A span goes if an earlier document has it, or an earlier place of the same text: if an equal one comes before it here.
             own = np.concatenate([owner, found.text])
