@@ -7,7 +7,7 @@ Run one from the command line::
 
 from __future__ import annotations
 
-from cardvault.plans import (analytics, backfill, catalog_sync, feeds, imports, opportunities, quality, resume,
+from cardvault.plans import (analytics, backfill, backfill_calls, catalog_calls, catalog_sync, feeds, imports, opportunities, quality, resume,
                              similarity, valuation, views)
 from cardvault.streaming import jobs as streams
 
@@ -86,7 +86,9 @@ JOBS = {
     "json_recordset": imports.json_recordset_job,
     "printing_identity_groups": similarity.printing_identity_groups_job,
     "similar_scan_search": similarity.similar_scan_search_job,
-    "backfill_resume": resume.backfill_resume_job,
+    "backfill_resume": backfill_calls.backfill_resume_job,
+    "catalog_sync_resume": catalog_calls.catalog_sync_resume_job,
+    "price_backfill_resume": backfill_calls.price_backfill_resume_job,
     "insert_if_absent": resume.insert_if_absent_job,
     "holding_update_stamp": resume.holding_update_stamp_job,
     "table_conform": resume.table_conform_job,

@@ -15,7 +15,7 @@ or runs as a skew-split sort-merge join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardvault.functions import listings as lst
@@ -132,8 +132,12 @@ def listing_printing_upsert(responses, printings, cards) -> DataFrame:
     card, language and variant, origin STANDARD, and an id derived from its
     reference.
     """
-    routed = resolve_listings(responses, printings, cards).filter(F.col("route") == "card")
-    order = listing_order()
+    return fold_listing_printings(resolve_listings(responses, printings, cards), printings, listing_order())
+
+
+def fold_listing_printings(resolved: DataFrame, printings: DataFrame, order: Column) -> DataFrame:
+    """The printings that resolved listings define, if the listings are applied in ``order``."""
+    routed = resolved.filter(F.col("route") == "card")
     folded = routed.groupBy(F.col("ref").alias("source_ref")).agg(
         F.max(F.struct(order.alias("o"), F.col("variant_label").alias("v")))["v"].alias("variant_label"),
         F.min(F.struct(order.alias("o"), F.col("card_id").alias("card_id"), F.col("language").alias("language"),

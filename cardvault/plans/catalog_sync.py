@@ -78,7 +78,7 @@ def _merged_sets(pages, sets: DataFrame, kind: str) -> DataFrame:
     old_created = sets.select("id", "created_at")
     new_rows = up.join(old_created, "id", "left").select(*sets.columns)
     return untouched.unionByName(new_rows.withColumn(
-        "created_at", F.coalesce("created_at", F.current_timestamp())))
+        "created_at", F.coalesce("created_at", pages.run_ts)))
 
 
 def _set_codes(sets: DataFrame) -> DataFrame:
@@ -234,16 +234,20 @@ def write_full_sync(spark: SparkSession, root: str, out_root: str, pages: DataFr
     return cards.unionByName(sealed)
 
 
-def catalog_sync_report(pages, max_pages: int = MAX_PAGES) -> DataFrame:
-    """One row per landed run, as a sync call would report it."""
-    run = pages if isinstance(pages, CatalogRun) else CatalogRun(pages, max_pages)
-    window = run.window
+def page_outcomes(run: CatalogRun) -> DataFrame:
+    """Per processed page: the number of accepted rows, and whether any was rejected."""
     # A page landed twice counts once: one row per (run, page, position).
     per_pos = run.typed.groupBy("run_id", "page", "pos").agg(
         F.max(F.col("reject_reason").isNotNull()).alias("rejected"))
-    per_page = per_pos.groupBy("run_id", "page").agg(
+    return per_pos.groupBy("run_id", "page").agg(
         F.count_if(~F.col("rejected")).alias("accepted"), F.max("rejected").alias("has_reject"))
-    per_run = per_page.groupBy("run_id").agg(
+
+
+def catalog_sync_report(pages, max_pages: int = MAX_PAGES) -> DataFrame:
+    """One row per landed run, as a sync call would report it."""
+    run = pages if isinstance(pages, CatalogRun) else CatalogRun(pages, max_pages)
+    window = run.window
+    per_run = page_outcomes(run).groupBy("run_id").agg(
         F.sum("accepted").alias("imported"), F.count_if(F.col("has_reject")).alias("errors"))
     w = window.join(per_run, "run_id", "left")
     pages_n = F.greatest(F.col("last_page") - F.col("start_page") + 1, F.lit(0))
@@ -280,22 +284,23 @@ def _replace_rows(table: DataFrame, merged: DataFrame, key: str) -> DataFrame:
 
 
 def write_catalog_sync(spark: SparkSession, root: str, out_root: str, kind: str = "card",
-                       run_ts=None, pages: DataFrame | None = None, overrides=None) -> DataFrame:
+                       run_ts=None, pages: DataFrame | CatalogRun | None = None, overrides=None, copy_prices: bool = True) -> DataFrame:
     """One sync of every landed page of ``kind``: quarantine, merges, price append and report.
 
     Writes new tables under ``out_root`` (inputs are never overwritten in
     place): ``quarantine`` (rejected rows with their reason), the merged
     ``card_set`` and ``card``/``card_printing`` or ``product`` tables with
-    untouched rows included, ``price_point`` with the new prices appended
+    untouched rows included, ``price_added`` with the prices that are new
     (price ids hash run, page and key, so a replayed page adds none), and
-    ``catalog_sync_report``. Returns the report. ``pages`` replaces the landed
+    ``catalog_sync_report``. With ``copy_prices`` also ``price_point``, the
+    stored and the new prices together. Returns the report. ``pages`` replaces the landed
     pages of ``root``; ``overrides`` reads named state tables from other roots.
     """
     t = Tables(spark, root, overrides)
     out = out_root.rstrip("/")
     run_ts = run_ts if run_ts is not None else F.current_timestamp()
     landed = pages if pages is not None else t.catalog_page
-    run = CatalogRun(landed.filter(F.col("kind") == kind))
+    run = landed if isinstance(landed, CatalogRun) else CatalogRun(landed.filter(F.col("kind") == kind), run_ts=run_ts)
     try:
         run.typed.filter(F.col("reject_reason").isNotNull()).write.parquet(
             f"{out}/quarantine.parquet")
@@ -327,7 +332,9 @@ def write_catalog_sync(spark: SparkSession, root: str, out_root: str, kind: str
             fresh = sealed_price_append(run, t.product, t.card_set)
         new_prices = table_conform(fresh.withColumn("created_at", run_ts), "price_point", run_ts)
         new_prices = new_prices.join(t.price_point.select("id"), "id", "left_anti")
-        t.price_point.unionByName(new_prices).write.parquet(f"{out}/price_point.parquet")
+        new_prices.write.parquet(f"{out}/price_added.parquet")
+        if copy_prices:
+            t.price_point.unionByName(spark.read.parquet(f"{out}/price_added.parquet")).write.parquet(f"{out}/price_point.parquet")
         catalog_sync_report(run).write.parquet(f"{out}/catalog_sync_report.parquet")
     finally:
         run.release()
@@ -384,9 +391,9 @@ def catalog_key_resolve_job(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_sync_cards_job(spark: SparkSession, root: str) -> DataFrame:
     """Sync all landed card pages into a new folder of tables and return the report."""
-    return write_catalog_sync(spark, root, scratch_dir(spark, "card-sync"), "card")
+    return write_catalog_sync(spark, root, scratch_dir(spark, "card-sync"), "card", copy_prices=False)
 
 
 def catalog_sync_sealed_job(spark: SparkSession, root: str) -> DataFrame:
     """Sync all landed sealed pages into a new folder of tables and return the report."""
-    return write_catalog_sync(spark, root, scratch_dir(spark, "sealed-sync"), "sealed")
+    return write_catalog_sync(spark, root, scratch_dir(spark, "sealed-sync"), "sealed", copy_prices=False)

@@ -202,9 +202,12 @@ class CatalogRun:
     each consumer. Call :meth:`release` when done.
     """
 
-    def __init__(self, pages: DataFrame, max_pages: int = MAX_PAGES):
+    def __init__(self, pages: DataFrame, max_pages: int = MAX_PAGES, order: DataFrame | None = None, run_ts: Column | None = None):
+        """``order`` gives the runs' places if ``pages`` has only some pages of them; ``run_ts`` stamps new rows."""
         self.pages = pages
         self.max_pages = max_pages
+        self.order = order
+        self.run_ts = F.current_timestamp() if run_ts is None else run_ts
         self._cached: list[DataFrame] = []
         self._memo: dict = {}
 
@@ -240,7 +243,7 @@ class CatalogRun:
 
     @property
     def run_order(self) -> DataFrame:
-        return self.memo("run_order", lambda: run_order(self.pages))
+        return self.memo("run_order", lambda: run_order(self.pages) if self.order is None else self.order)
 
     def applied(self, kind: str, key: str) -> DataFrame:
         """Accepted rows of ``kind``, one per (run, page, key), least position winning, in apply order."""

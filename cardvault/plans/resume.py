@@ -1,105 +1,18 @@
-"""Resumable backfill over card numbers with a saved cursor.
-
-Each call takes the next slice of card numbers (sorted, 30 at a time),
-advances the cursor by the slice size -- even past codes whose search failed
--- records the card total, and marks the cursor done on a short or empty
-slice. A done cursor makes later calls no-ops and is never reset.
-
-The plan of calls follows from the number of cards: call ``k`` covers ranks
-``30(k-1)+1 .. 30k``. :func:`run_backfill_calls` executes calls one at a time and
-saves the cursor after each, so a stopped run continues from the saved position.
-"""
+"""Small updates of stored tables: rows added if their key is new, and stamps of updated holdings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvault.operators.merge import stable_id
-from cardvault.operators.ranking import global_rank
-from cardvault.plans.analytics import card_order
 from cardvault.sources.tables import Tables
 
-SLICE = 30
-JOB = "price_backfill"
-
-
-def backfill_calls(cards: DataFrame, size: int = SLICE) -> DataFrame:
-    """Every effective call from a fresh cursor: call_no, pos_before, processed, pos_after, total, done."""
-    # After the last full slice comes one more call: a short slice, or an empty one when
-    # the total is a multiple of the slice size.
-    calls = cards.agg(F.count(F.lit(1)).alias("total")).select(
-        "total", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("total") / size))).alias("k"))
-    calls = calls.withColumn("processed", F.least(F.lit(size), F.col("total") - F.col("k") * size))
-    return calls.select(
-        (F.col("k") + 1).cast("int").alias("call_no"), (F.col("k") * size).alias("pos_before"),
-        F.col("processed").cast("int").alias("processed"),
-        (F.col("k") * size + F.col("processed")).alias("pos_after"), "total",
-        (F.col("processed") < size).alias("done"))
-
-
-def read_cursor(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # no cursor saved yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
-def run_backfill_calls(spark: SparkSession, root: str, state: str, max_calls: int | None = None,
-                       on_slice=None) -> DataFrame:
-    """Run calls from the saved cursor in ``state``, saving it after every call.
-
-    ``on_slice(codes_df)`` receives each call's slice (rank, number) to search.
-    Each call's cursor is written to ``state/cursor/call=<n>``, so the latest
-    saved call is the resume point and a crash mid-call repeats only that call.
-    """
-    cards = Tables(spark, root).card
-    plan = backfill_calls(cards).checkpoint()
-    ranked = None
-    saved = read_cursor(spark, f"{state}/cursor")
-    last = 0
-    if saved is not None:
-        top = saved.agg(F.max("call_no").alias("n"), F.max_by("done", "call_no").alias("done")).first()
-        if top["done"]:
-            return saved
-        last = top["n"] or 0
-    pending = plan.filter(F.col("call_no") > last).orderBy("call_no")
-    n_done = 0
-    for call in pending.toLocalIterator():
-        if max_calls is not None and n_done >= max_calls:
-            break
-        if on_slice is not None:
-            if ranked is None:
-                ranked = global_rank(cards.select("id", "number"), card_order(cards))
-            on_slice(ranked.filter((F.col("rank") > call["pos_before"]) & (F.col("rank") <= call["pos_after"])))
-        row = spark.createDataFrame([call.asDict()], plan.schema).withColumn("job", F.lit(JOB)).withColumn(
-            "updated_at", F.current_timestamp())
-        row.write.mode("append").parquet(f"{state}/cursor/call={call['call_no']}")
-        n_done += 1
-        if call["done"]:
-            break
-    return spark.read.parquet(f"{state}/cursor")
-
-
-def backfill_resume_job(spark: SparkSession, root: str) -> DataFrame:
-    return backfill_calls(Tables(spark, root).card)
-
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """``target`` plus the rows of ``rows`` whose key is new; existing rows stay as they are."""
     return target.unionByName(rows.join(target.select(*keys), list(keys), "left_anti").select(*target.columns))
 
 
-def seed_cursor(cursors: DataFrame, cards: DataFrame) -> DataFrame:
-    """Seed the backfill cursor (position 0, not done, total = card count) unless it exists."""
-    seed = cards.agg(F.count(F.lit(1)).alias("total")).select(
-        F.lit(JOB).alias("job"), F.lit(0).cast("bigint").alias("pos"), "total", F.lit(False).alias("done"),
-        F.current_timestamp().alias("updated_at"))
-    return insert_if_absent(cursors, seed, ["job"])
-
-
 def insert_if_absent_job(spark: SparkSession, root: str) -> DataFrame:
     """Sets named by the catalog pages added to the set table when their code is new."""
     from cardvault.plans.catalog_sync import set_upsert

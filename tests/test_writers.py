@@ -5,7 +5,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from cardvault.plans import backfill, catalog_sync, imports, quality, resume, valuation
+from cardvault.plans import backfill, catalog_sync, imports, quality, valuation
 from cardvault.sources.tables import Tables, read_table
 
 
@@ -118,18 +118,3 @@ def test_refresh_writes_collection_and_summary(spark, small_root, tmp_path):
         "collection_item", "card_printing", "card", "card_set", "price_point")]).count()
     summary = spark.read.parquet(f"{out}/collection_summary.parquet").first()
     assert summary.lines == written.count()
-
-
-def test_backfill_cursor_resumes(spark, small_root, tmp_path):
-    state = str(tmp_path / "cursor")
-    plan = resume.backfill_calls(read_table(spark, small_root, "card")).orderBy("call_no").collect()
-    seen = []
-    resume.run_backfill_calls(spark, small_root, state, max_calls=2, on_slice=lambda df: seen.append(df.count()))
-    cursor = resume.run_backfill_calls(spark, small_root, state, on_slice=lambda df: seen.append(df.count()))
-    rows = sorted((r.call_no, r.pos_before, r.processed, r.pos_after, r.done) for r in cursor.collect())
-    assert rows == [(r.call_no, r.pos_before, r.processed, r.pos_after, r.done) for r in plan]
-    assert seen == [r.processed for r in plan]
-    # a done cursor does nothing
-    calls = []
-    resume.run_backfill_calls(spark, small_root, state, on_slice=lambda df: calls.append(1))
-    assert calls == []
