@@ -28,3 +28,14 @@ def absent_id(c: Column) -> Column:
 def literal_pattern(c: Column) -> Column:
     """A regex that matches the text of ``c`` literally (Java \\Q...\\E quoting)."""
     return F.concat(F.lit(r"\Q"), F.replace(c, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+
+
+def whole_json(text: str) -> Column:
+    """A text as a variant if it is one JSON value and nothing else, else null.
+
+    The parser stops after the first value. Inside an array and inside an object
+    it also has to accept what comes after it.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), F.col(text), F.lit("}")))
+    return F.when(in_object.isNotNull(), F.try_variant_get(in_array, "$[0]", "variant"))

@@ -38,6 +38,11 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let a JSON object that names a key twice be read, with the last value, instead of counting as broken."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -70,6 +70,11 @@ TABLE_DDL: dict[str, str] = {
         "`box-only-price`: string, `bgs-10-price`: string, `condition-17-price`: string, "
         "`condition-18-price`: string>>"
     ),
+    "feed_response": "id string, run_id string, feed string, seq int, code string, status int, fetched_at timestamp, body string",
+    "release_notice": (
+        "id string, source_url string, title string, kind string, item string, language string, announced_date date, "
+        "release_date date, cancelled boolean, seen_at timestamp"
+    ),
     "csv_upload": "file_name string, source string, uploaded_at timestamp, line_no int, line string",
     "import_batch": (
         "id string, source string, filename string, row_count int, status string, notes string, "
