@@ -7,7 +7,8 @@ Run one from the command line::
 
 from __future__ import annotations
 
-from cardvault.plans import (analytics, backfill, backfill_calls, catalog_calls, catalog_sync, feeds, imports, opportunities, quality, resume,
+from cardvault.plans import (analytics, backfill, backfill_calls, catalog_calls, catalog_sync, completion, feeds,
+                             import_apply, imports, landing, opportunities, printing_merge, quality, releases, resume,
                              similarity, valuation, views)
 from cardvault.streaming import jobs as streams
 
@@ -88,6 +89,11 @@ JOBS = {
     "similar_scan_search": similarity.similar_scan_search_job,
     "backfill_resume": backfill_calls.backfill_resume_job,
     "catalog_sync_resume": catalog_calls.catalog_sync_resume_job,
+    "collection_import_apply": import_apply.collection_import_apply_job,
+    "feed_json_landing": landing.feed_json_landing_job,
+    "printing_merge": printing_merge.printing_merge_job,
+    "release_watch_history": releases.release_watch_history_job,
+    "set_completion": completion.set_completion_job,
     "price_backfill_resume": backfill_calls.price_backfill_resume_job,
     "insert_if_absent": resume.insert_if_absent_job,
     "holding_update_stamp": resume.holding_update_stamp_job,
