@@ -92,10 +92,10 @@ class _Search:
                     self.worst[query] = known[order[-1]]
 
 
-def _unpack(packed: list[dict], copies: int | None) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(packed: pa.StructArray, copies: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors of a block; a repeated row counts once, and ``copies`` bounds the rows of one vector."""
-    ids = np.array([row["id"] for row in packed], np.int64)
-    points = np.array([row["vector"] for row in packed], np.float64).reshape(len(packed), -1)
+    ids = packed.field("id").to_numpy()
+    points = packed.field("vector").flatten().to_numpy().astype(np.float64).reshape(len(packed), -1)
     order = np.lexsort((ids, *points.T))
     ids, points = ids[order], points[order]
     new_vector = np.ones(len(ids), bool)
@@ -137,16 +137,18 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, vec_id: st
         return table.filter("id is not null and vector is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
 
     asked, count = _blocks(clean(queries), QUERY_BLOCK)
-    known, _ = _blocks(clean(candidates), CANDIDATE_BLOCK)
+    known, others = _blocks(clean(candidates), CANDIDATE_BLOCK)
     # Each block of candidates goes to all blocks of queries of its length.
-    meetings = (known.select("length", "rows", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))).alias("block"))
+    meetings = (known.select("length", "rows", F.col("block").alias("other"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))).alias("block"))
                 .join(asked.withColumnRenamed("rows", "queries"), ["length", "block"]))
+    # One task for each meeting, however small its rows are.
+    meetings = meetings.repartition(count * others, "length", "block", "other")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                query_ids, points = _unpack(batch.column("queries")[i].as_py(), None)
-                found = _Search(query_ids, points, *_unpack(batch.column("rows")[i].as_py(), k + 1), k)
+                query_ids, points = _unpack(batch.column("queries")[i].values, None)
+                found = _Search(query_ids, points, *_unpack(batch.column("rows")[i].values, k + 1), k)
                 found.meet(CoverTree(points, np.arange(len(points))), CoverTree(found.points, np.arange(len(found.points))))
                 sizes = [len(ids) for _, ids in found.best]
                 yield pa.RecordBatch.from_arrays(

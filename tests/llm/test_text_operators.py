@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 
 from cardvault.llm import (bpe, decontamination, near_duplicates, repeated_bytes, secrets, sentence_spans, token_frames,
@@ -113,6 +114,19 @@ def test_vector_search_is_exact(spark):
     assert vector_search.exact_top_k(table.limit(0), table, 5).count() == 0
 
 
+def test_vector_search_prunes_clusters(monkeypatch):
+    """Vectors in tight groups form trees, and many pairs of them are never scored."""
+    draw = np.random.default_rng(4)
+    points = np.round(np.repeat(draw.normal(0, 500, (40, 8)), 100, 0) + draw.normal(0, 5, (4000, 8)))
+    search = vector_search._Search(np.arange(0, 4000, 10), points[::10], np.arange(4000), points, 5)
+    scored, compare = [], search.compare
+    monkeypatch.setattr(search, "compare", lambda queries, rows: (scored.append(len(queries) * len(rows)), compare(queries, rows)), raising=False)
+    search.meet(vector_search.CoverTree(points[::10], np.arange(400)), vector_search.CoverTree(points, np.arange(4000)))
+    assert 0 < sum(scored) < 0.6 * 400 * 4000
+    for query, (scores, _) in zip(range(0, 4000, 10), search.best):
+        assert scores.tolist() == sorted(np.delete(points @ points[query], query))[:-6:-1]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     from tokenizers import Tokenizer
