@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 
 from cardvault.llm.arrays import utf8
 from cardvault.llm.columns import add_column
-from cardvault.llm.pieces import TEXT_AT_ONCE, PieceEncoder, Rows, WordSplitter, byte_letters, take_rows, vocabulary_text
+from cardvault.llm.pieces import PieceEncoder, Rows, WordSplitter, byte_letters, take_rows, vocabulary_text
 
+# Merging is fast for many words at once, so fewer of them are remembered than with the tokenizers library.
+REMEMBERED_WORDS = 150_000
 _NO_MERGE = np.int64(1) << 62
 # Symbols of the words that are merged together; bounds the memory of the trees.
 _SYMBOLS_AT_ONCE = 1 << 20
@@ -133,7 +135,7 @@ class BytePairEncoder:
 @lru_cache(1)
 def _encoder(vocabulary: str) -> PieceEncoder:
     """The encoder of a worker process, which keeps it with the words it remembers."""
-    return PieceEncoder(WordSplitter(vocabulary, BytePairEncoder(vocabulary)))
+    return PieceEncoder(WordSplitter(vocabulary, BytePairEncoder(vocabulary)), REMEMBERED_WORDS)
 
 
 class Decoder:
@@ -172,7 +174,7 @@ def encode(documents: DataFrame, *, text: str = "text", into: str = "ids", vocab
 
         return judge
 
-    return add_column(documents, text, into, "array<int>", make, keep, TEXT_AT_ONCE)
+    return add_column(documents, text, into, "array<int>", make, keep)
 
 
 def decode(documents: DataFrame, *, ids: str = "ids", into: str = "decoded", vocabulary: str | None = None,
@@ -216,7 +218,7 @@ def encode_and_decode(documents: DataFrame, *, text: str = "text", into: str = "
 
         return judge
 
-    return add_column(documents, text, into, "struct<ids: array<int>, decoded: string>", make, keep, TEXT_AT_ONCE)
+    return add_column(documents, text, into, "struct<ids: array<int>, decoded: string>", make, keep)
 
 
 def bpe_round_trip_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -24,7 +25,20 @@ def map_batches(table: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iter
     conf = table.sparkSession.conf
     if int(conf.get(_BATCH_SETTING, f"{BATCH_BYTES + 1}").rstrip("b")) > BATCH_BYTES:
         conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-    return table.mapInArrow(run, schema)
+
+    def run_and_tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        give_memory_back()
+
+    return table.mapInArrow(run_and_tidy, schema)
+
+
+def give_memory_back() -> None:
+    """Return freed memory to the system: a Python worker outlives its task, and other workers and the JVM share its machine."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def free_name(table: DataFrame, name: str) -> str:

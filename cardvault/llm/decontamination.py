@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardvault.llm.arrays import SpanHashes, lower_ascii, run_hashes, slices, utf8, word_spans
-from cardvault.llm.columns import add_column
+from cardvault.llm.columns import add_column, map_batches
 
 # Items are sent to the tasks in blocks of about this many bytes of text.
 ITEM_BLOCK_BYTES = 2 << 20
@@ -114,7 +114,7 @@ def _shingle_counts(documents: DataFrame, text: str, wanted: dict[int, np.ndarra
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(seen), width, np.int32)), pa.array(seen), pa.array(total[seen])],
                                              names=["width", "place", "n"])
 
-    counted = (documents.select(text).mapInArrow(count, "width int, place bigint, n bigint")
+    counted = (map_batches(documents.select(text), count, "width int, place bigint, n bigint")
                .groupBy("width", "place").agg(F.sum("n").alias("n")))
     return {(row.width, row.place): row.n for row in counted.collect()}
 

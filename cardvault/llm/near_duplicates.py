@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardvault.llm.arrays import SpanHashes, byte_class, lower_ascii, mix, run_hashes, signed, slices, utf8, word_spans
-from cardvault.llm.columns import free_name
+from cardvault.llm.columns import free_name, map_batches
 from cardvault.llm.components import link_components
 from cardvault.session import scratch_dir
 
@@ -88,7 +88,7 @@ def _full_sets(documents: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([_set_ids(values, first), _lists(values, first, SKETCH), _lists(values, first)],
                                              names=["set_id", "sketch", "shingles"])
 
-    return documents.select("text").mapInArrow(run, "set_id bigint, sketch array<bigint>, shingles array<bigint>")
+    return map_batches(documents.select("text"), run, "set_id bigint, sketch array<bigint>, shingles array<bigint>")
 
 
 def _sketches(documents: DataFrame, words: int) -> DataFrame:
@@ -99,7 +99,7 @@ def _sketches(documents: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(np.diff(first)), _set_ids(values, first), _lists(values, first, SKETCH)],
                                              names=["doc_id", "n", "set_id", "sketch"])
 
-    return documents.mapInArrow(run, "doc_id bigint, n bigint, set_id bigint, sketch array<bigint>")
+    return map_batches(documents, run, "doc_id bigint, n bigint, set_id bigint, sketch array<bigint>")
 
 
 def _least_shared(n: Column, percent: int) -> Column:

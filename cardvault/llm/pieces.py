@@ -101,8 +101,8 @@ class WordSplitter:
 class PieceEncoder:
     """Turns a text column into token ids by means of ``encode``, a function for distinct pieces."""
 
-    def __init__(self, encode: Callable[[list[str]], Rows]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], Rows], remembered: int = REMEMBERED_PIECES):
+        self.encode, self.remembered = encode, remembered
         self.places: dict[str, int] = {}
         self.known: Rows = (np.zeros(0, np.int32), np.zeros(0, np.int64))
 
@@ -120,7 +120,7 @@ class PieceEncoder:
         count = len(self.known[1])
         places[new] = count + np.arange(len(new))
         rows = tuple(np.concatenate(pair) for pair in zip(self.known, added))
-        if count < REMEMBERED_PIECES:
+        if count < self.remembered:
             self.places.update((pieces[i], count + n) for n, i in enumerate(new))
             self.known = rows
         ids, sizes = take_rows(rows, places[coded.indices.to_numpy()])
