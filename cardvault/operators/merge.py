@@ -45,34 +45,6 @@ def fold_by_key(rows: DataFrame, keys: Sequence[str], order: Column | str,
     return rows.groupBy(*keys).agg(*aggs)
 
 
-def apply_merge(existing: DataFrame, folded: DataFrame, on: Sequence[str],
-                rules: Mapping[str, str]) -> DataFrame:
-    """Merge folded feed values into matched existing rows (a left join on ``folded``).
-
-    Returns one row per folded key with ``matched`` telling whether an
-    existing row was found; for ``fill`` columns the existing value is used
-    when the feed gave none, for ``keep`` columns the existing value wins, and
-    for ``overwrite`` the feed's value wins. Existing columns come prefixed
-    ``old_``. Plain equality means a null key part never matches.
-    """
-    old = existing.select(*on, *[F.col(c).alias(f"old_{c}") for c in existing.columns if c not in on],
-                          F.lit(True).alias("matched"))
-    joined = folded.join(old, on=list(on), how="left")
-    cols = [F.col(k) for k in on]
-    for c, rule in rules.items():
-        if f"old_{c}" not in joined.columns:
-            cols.append(F.col(c))
-        elif rule == "overwrite":
-            cols.append(F.col(c))
-        elif rule == "fill":
-            cols.append(F.coalesce(F.col(c), F.col(f"old_{c}")).alias(c))
-        else:
-            cols.append(F.when(F.col("matched"), F.col(f"old_{c}")).otherwise(F.col(c)).alias(c))
-    rest = [F.col(c) for c in joined.columns if c not in set(on) | set(rules) and not c.startswith("old_")]
-    olds = [F.col(c) for c in joined.columns if c.startswith("old_")]
-    return joined.select(*cols, *rest, *olds).withColumn("matched", F.coalesce(F.col("matched"), F.lit(False)))
-
-
 def stable_id(table: str, *parts: Column) -> Column:
     """A deterministic id for a new row: md5 of the table name and its natural key.
 

@@ -8,11 +8,11 @@ so Spark runs it inside the scan's stage with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardvault.functions import catalog as cat
-from cardvault.functions.text import WS, absent_id, blank_to_null, trim_ws
+from cardvault.functions.text import blank_to_null
 from cardvault.sources.feeds import catalog_feed_scan
 from cardvault.sources.tables import Tables
 from cardvault.plans.memo import shared_plan

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvault.sources.tables import Tables
+from cardvault.sources.tables import Tables, table_conform, table_path
 
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -59,9 +59,12 @@ def holding_update_stamp_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_conform_job(spark: SparkSession, root: str) -> DataFrame:
-    """Printings conformed to the stored layout, as rows written before origin, set and reference existed."""
-    from cardvault.sources.tables import table_conform
+    """Printings, prices and holdings, read in the layout of their files and conformed to the declared one, each as JSON.
 
-    t = Tables(spark, root)
-    older = t.card_printing.drop("origin", "set_id", "source_ref")
-    return table_conform(older, "card_printing")
+    Values that are there stay; a column that a file lacks gets its default.
+    """
+    out = []
+    for name in ("card_printing", "price_point", "collection_item"):
+        rows = table_conform(spark.read.parquet(table_path(root, name)), name)
+        out.append(rows.select(F.lit(name).alias("table_name"), "id", F.to_json(F.struct(*rows.columns)).alias("conformed")))
+    return out[0].unionByName(out[1]).unionByName(out[2])

@@ -197,12 +197,3 @@ def fill_new_rows(df: DataFrame, table: str, is_new: Column, names: list[str], r
     return df.withColumns({
         name: F.when(is_new, _default_column(table, name, df.schema[name].dataType, run_ts, [])).otherwise(F.col(name))
         for name in names})
-
-
-def conform_union(frames: Mapping[str, DataFrame], table: str, run_ts: Column | None = None) -> DataFrame:
-    """Union rows written under several layouts of one table, each conformed first."""
-    out = None
-    for _, frame in frames.items():
-        part = table_conform(frame, table, run_ts)
-        out = part if out is None else out.unionByName(part)
-    return out
