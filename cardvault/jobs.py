@@ -87,6 +87,7 @@ JOBS = {
     "json_recordset": imports.json_recordset_job,
     "printing_identity_groups": similarity.printing_identity_groups_job,
     "similar_scan_search": similarity.similar_scan_search_job,
+    "visual_image_search": similarity.visual_image_search_job,
     "backfill_resume": backfill_calls.backfill_resume_job,
     "catalog_sync_resume": catalog_calls.catalog_sync_resume_job,
     "collection_import_apply": import_apply.collection_import_apply_job,

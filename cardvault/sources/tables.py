@@ -55,6 +55,7 @@ TABLE_DDL: dict[str, str] = {
         "id string, printing_id string, product_id string, url string, kind string, phash string, "
         "is_primary boolean, created_at timestamp"
     ),
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "catalog_page": (
         "run_id string, kind string, page int, status int, fetched_at timestamp, "
         "data array<struct<_id: string, code: string, name: string, sealed_type: string, "
