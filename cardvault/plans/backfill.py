@@ -25,6 +25,7 @@ from cardvault.sources.feeds import catalog_feed_scan, price_feed_scan
 from cardvault.session import scratch_dir
 from cardvault.sources.tables import Tables, table_conform
 from cardvault.plans.memo import shared_plan
+from cardvault.plans.references import References
 
 BACKFILL_SOURCE = "PRICECHARTING"
 
@@ -344,16 +345,17 @@ def write_price_backfill(spark: SparkSession, root: str, out_root: str, response
     t = Tables(spark, root)
     responses = t.price_response if responses is None else responses
     printings, cards, out = t.card_printing, t.card, out_root.rstrip("/")
-    upserted = listing_printing_upsert(responses, printings, cards)
+    references = References(spark, root, printings)
+    upserted = references.own(listing_printing_upsert(responses, references.printings, cards))
     labels = upserted.select("id", F.col("variant_label").alias("new_label"), F.lit(True).alias("hit"))
     updated = printings.join(labels, "id", "left")
     updated = (updated.withColumn("variant_label", F.when(F.col("hit"), F.col("new_label"))
                                   .otherwise(F.col("variant_label"))).drop("new_label", "hit"))
     created = upserted.join(printings.select("id"), "id", "left_anti")
     updated.unionByName(table_conform(created, "card_printing", natural_key=["source_ref"])).write.parquet(f"{out}/card_printing.parquet")
-    fresh_prices(responses, printings, cards).write.parquet(f"{out}/fresh_prices.parquet")
+    fresh_prices(responses, references.printings, cards).write.parquet(f"{out}/fresh_prices.parquet")
     fresh = spark.read.parquet(f"{out}/fresh_prices.parquet")
-    prices = price_replace(t.price_point, responses, printings, cards, fresh)
+    prices = price_replace(t.price_point, responses, references.printings, cards, fresh)
     table_conform(prices, "price_point").write.parquet(f"{out}/price_point.parquet")
-    price_sync_report(responses, printings, cards).write.parquet(f"{out}/price_sync_report.parquet")
+    price_sync_report(responses, references.printings, cards).write.parquet(f"{out}/price_sync_report.parquet")
     return fresh.select(*BACKFILLED)

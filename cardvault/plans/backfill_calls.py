@@ -24,6 +24,7 @@ from cardvault.operators.ranking import global_rank
 from cardvault.plans.analytics import card_order
 from cardvault.plans.backfill import (BACKFILL_SOURCE, fold_listing_printings, grade_prices, matched_listings, replace_prices,
                                       resolve_listings, touched_targets)
+from cardvault.plans.references import References
 from cardvault.session import scratch_dir
 from cardvault.sources.ledger import Ledger
 from cardvault.sources.tables import Tables, table_conform, table_schema
@@ -91,6 +92,7 @@ def run_price_backfill(spark: SparkSession, root: str, state: str, calls: int |
     first, part = last.n or 0, now.ledger.new_part()
     in_run = F.col("call_no") > first if calls is None else F.col("call_no").between(first + 1, first + calls)
     cards, printings = now.stored.card, now.printings()
+    references = References(spark, root, printings)
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{now.ledger.root}/{part}/{name}.parquet")
@@ -100,7 +102,7 @@ def run_price_backfill(spark: SparkSession, root: str, state: str, calls: int |
     # A number on several cards is searched for each: a search is known by its card, and a call is one batch.
     searches = stored(ranked.filter(in_run).join(latest_answers(now.stored.price_response), F.col("number") == F.col("code"), "left").select(
         F.col("id").alias("run_id"), F.col("call_no").alias("batch_no"), F.col("number").alias("code"), "error", "fetched_at", "products"), "searches")
-    resolved = stored(touched_targets(resolve_listings(searches, printings, cards), printings).drop("source_ref").withColumn(
+    resolved = stored(touched_targets(resolve_listings(searches, references.printings, cards), references.printings).drop("source_ref").withColumn(
         "target", F.when(F.col("is_new"), stable_id("card_printing", F.col("ref"))).otherwise(F.col("target"))), "listings")
 
     touched = stored(resolved.groupBy("target").agg(F.max("batch_no").alias("call_no")), "touched")
@@ -113,7 +115,7 @@ def run_price_backfill(spark: SparkSession, root: str, state: str, calls: int |
         F.lit("USD").alias("currency"), F.col("fetched_at").alias("captured_at"), F.col("fetched_at").alias("created_at"), "call_no")
 
     order = F.struct("batch_no", "code", "run_id", "pos")
-    defined = fold_listing_printings(resolved, printings, order)
+    defined = references.own(fold_listing_printings(resolved, references.printings, order))
     when = resolved.filter("route = 'card'").groupBy(F.col("ref").alias("source_ref")).agg(
         F.max("batch_no").alias("call_no"), F.min(F.struct(order, "fetched_at"))["fetched_at"].alias("created_at"))
     defined = defined.join(when, "source_ref")

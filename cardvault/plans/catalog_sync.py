@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cardvault.operators.merge import fold_by_key, stable_id
 from cardvault.plans.feeds import MAX_PAGES, CatalogRun, applied_rows
+from cardvault.plans.references import References
 from cardvault.session import scratch_dir
 from cardvault.sources.tables import Tables, fill_new_rows, table_conform
 
@@ -314,7 +315,8 @@ def write_catalog_sync(spark: SparkSession, root: str, out_root: str, kind: str
             rows = fill_new_rows(rows, "card", F.col("is_new"), ["colors", "created_at"], run_ts)
             _replace_rows(t.card, table_conform(rows, "card", run_ts), "id").write.parquet(f"{out}/card.parquet")
             card_ids = _first_id(spark.read.parquet(f"{out}/card.parquet").withColumnRenamed("number", "card_number"), "card_number", "new_card_id")
-            prints = (printing_upsert(run, t.card_printing, t.card, t.card_set).join(set_ids, "set_code", "left")
+            references = References(spark, root, t.card_printing)
+            prints = (references.own(printing_upsert(run, references.printings, t.card, t.card_set)).join(set_ids, "set_code", "left")
                       .join(card_ids, "card_number", "left").withColumn("set_id", set_id)
                       .withColumn("card_id", F.when(F.col("is_new"), F.col("new_card_id")).otherwise(F.col("old_card_id"))))
             old = t.card_printing.drop("card_id", "set_id", "language", "variant", "variant_label", "origin",
@@ -322,7 +324,7 @@ def write_catalog_sync(spark: SparkSession, root: str, out_root: str, kind: str
             rows = fill_new_rows(prints.join(old, "id", "left"), "card_printing", F.col("is_new"),
                                  ["is_exclusive", "external_ids", "created_at"], run_ts)
             _replace_rows(t.card_printing, table_conform(rows, "card_printing", run_ts), "id").write.parquet(f"{out}/card_printing.parquet")
-            fresh = card_price_append(run, t.card_printing, t.card, t.card_set)
+            fresh = card_price_append(run, references.printings, t.card, t.card_set)
         else:
             prods = product_upsert(run, t.product, t.card_set).drop("set_code")
             old = t.product.drop("set_id", "release_date", "image_url", "tcgplayer_id", "product_type", "name")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardvault.session import scratch_dir
-from cardvault.sources.tables import Tables, read_table
+from cardvault.sources.tables import Tables, read_table, read_table_if_stored
 
 IDENTITY = ["card_id", "language", "variant"]
 FILLED = ["image_url", "rarity", "oja_id", "collectr_id", "tcgplayer_id", "cardmarket_id"]
@@ -47,10 +47,14 @@ def moved(rows: DataFrame, redirects: DataFrame) -> DataFrame:
 def write_printing_merge(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Write the merged printings, the redirects and everything that has moved; return one row per kept printing.
 
-    A second run over the written tables finds nothing to merge.
+    A second run over the written tables finds nothing to merge. Redirects of
+    earlier merges stay and follow printings that are absorbed now.
     """
     t, out = Tables(spark, root), out_root.rstrip("/")
-    printing_redirects(t.card_printing).write.parquet(f"{out}/printing_redirect.parquet")
+    redirects, earlier = printing_redirects(t.card_printing), read_table_if_stored(spark, root, "printing_redirect")
+    if earlier is not None:
+        redirects = redirects.unionByName(moved(earlier.join(redirects, "absorbed_id", "left_anti"), redirects))
+    redirects.write.parquet(f"{out}/printing_redirect.parquet")
     redirects = spark.read.parquet(f"{out}/printing_redirect.parquet")
     merged_printings(t.card_printing).write.parquet(f"{out}/merged_printing.parquet")
     report = spark.read.parquet(f"{out}/merged_printing.parquet")

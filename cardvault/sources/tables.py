@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,6 +52,7 @@ TABLE_DDL: dict[str, str] = {
         "acquired_price decimal(12,2), acquired_currency string, storage_location string, "
         "source_app string, notes string, created_at timestamp, updated_at timestamp"
     ),
+    "printing_redirect": "absorbed_id string, absorbed_ref string, printing_id string",
     "card_image": (
         "id string, printing_id string, product_id string, url string, kind string, phash string, "
         "is_primary boolean, created_at timestamp"
@@ -108,6 +110,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(table_schema(name)).parquet(table_path(root, name))
 
 
+def read_table_if_stored(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """One stored table, or None if no job has written it yet."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class Tables:
     """Lazy access to the stored tables under one root: ``Tables(spark, root).card``."""
 
