@@ -8,7 +8,7 @@ Run one from the command line::
 from __future__ import annotations
 
 from cardvault.plans import (analytics, backfill, backfill_calls, catalog_calls, catalog_sync, completion, feeds,
-                             import_apply, imports, landing, opportunities, printing_merge, quality, releases, resume,
+                             holdings, import_apply, imports, landing, opportunities, printing_merge, quality, releases, resume,
                              similarity, valuation, views)
 from cardvault.streaming import jobs as streams
 
@@ -88,6 +88,8 @@ JOBS = {
     "printing_identity_groups": similarity.printing_identity_groups_job,
     "similar_scan_search": similarity.similar_scan_search_job,
     "visual_image_search": similarity.visual_image_search_job,
+    "collection_reconcile": holdings.collection_reconcile_job,
+    "collection_return": holdings.collection_return_job,
     "backfill_resume": backfill_calls.backfill_resume_job,
     "catalog_sync_resume": catalog_calls.catalog_sync_resume_job,
     "collection_import_apply": import_apply.collection_import_apply_job,
