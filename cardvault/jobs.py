@@ -8,7 +8,7 @@ Run one from the command line::
 from __future__ import annotations
 
 from cardvault.plans import (analytics, backfill, backfill_calls, catalog_calls, catalog_sync, completion, feeds,
-                             holdings, import_apply, imports, landing, opportunities, printing_merge, quality, releases, resume,
+                             holdings, import_apply, imports, landing, opportunities, printing_merge, quality, refresh, releases, resume,
                              similarity, valuation, views)
 from cardvault.streaming import jobs as streams
 
@@ -94,6 +94,7 @@ JOBS = {
     "catalog_sync_resume": catalog_calls.catalog_sync_resume_job,
     "collection_import_apply": import_apply.collection_import_apply_job,
     "feed_json_landing": landing.feed_json_landing_job,
+    "raw_feed_refresh": refresh.raw_feed_refresh_job,
     "printing_merge": printing_merge.printing_merge_job,
     "release_watch_history": releases.release_watch_history_job,
     "set_completion": completion.set_completion_job,

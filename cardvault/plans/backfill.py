@@ -334,28 +334,40 @@ def source_ref_assign_job(spark: SparkSession, root: str) -> DataFrame:
     return items.unionByName(found)
 
 
-def write_price_backfill(spark: SparkSession, root: str, out_root: str, responses: DataFrame | None = None) -> DataFrame:
+def own_reference_first(printings: DataFrame) -> DataFrame:
+    """Printings as a backfill should look them up if, of several with one marketplace id, the one that it names is meant."""
+    owner = F.col("source_ref") == F.concat(F.lit("tcgplayer:"), F.col("tcgplayer_id"))
+    named = printings.filter(owner).select("tcgplayer_id", F.lit(True).alias("named")).distinct()
+    known = F.when(F.col("named").isNull() | owner, F.col("tcgplayer_id"))
+    return printings.join(named, "tcgplayer_id", "left").withColumn("tcgplayer_id", known).select(*printings.columns)
+
+
+def write_price_backfill(spark: SparkSession, root: str, out_root: str, responses: DataFrame | None = None, overrides=None,
+                         prices: DataFrame | None = None, lookup=None) -> DataFrame:
     """Run the backfill, write its tables and return the price rows it has added.
 
     Writes the printing table, the price table, the added rows and the batch
     report as new tables below ``out_root``; inputs are never changed, so a
     failed run leaves the previous state readable and a rerun on the same
-    responses gives the same tables. ``responses`` replaces the landed ones.
+    responses gives the same tables. ``responses`` and ``prices`` replace the
+    landed and stored ones, ``overrides`` reads named tables from other roots, and
+    ``lookup`` may change the printings in which listings are looked up.
     """
-    t = Tables(spark, root)
+    t = Tables(spark, root, overrides)
     responses = t.price_response if responses is None else responses
     printings, cards, out = t.card_printing, t.card, out_root.rstrip("/")
     references = References(spark, root, printings)
-    upserted = references.own(listing_printing_upsert(responses, references.printings, cards))
+    known = references.printings if lookup is None else lookup(references.printings)
+    upserted = references.own(listing_printing_upsert(responses, known, cards))
     labels = upserted.select("id", F.col("variant_label").alias("new_label"), F.lit(True).alias("hit"))
     updated = printings.join(labels, "id", "left")
     updated = (updated.withColumn("variant_label", F.when(F.col("hit"), F.col("new_label"))
                                   .otherwise(F.col("variant_label"))).drop("new_label", "hit"))
     created = upserted.join(printings.select("id"), "id", "left_anti")
     updated.unionByName(table_conform(created, "card_printing", natural_key=["source_ref"])).write.parquet(f"{out}/card_printing.parquet")
-    fresh_prices(responses, references.printings, cards).write.parquet(f"{out}/fresh_prices.parquet")
+    fresh_prices(responses, known, cards).write.parquet(f"{out}/fresh_prices.parquet")
     fresh = spark.read.parquet(f"{out}/fresh_prices.parquet")
-    prices = price_replace(t.price_point, responses, references.printings, cards, fresh)
+    prices = price_replace(t.price_point if prices is None else prices, responses, known, cards, fresh)
     table_conform(prices, "price_point").write.parquet(f"{out}/price_point.parquet")
-    price_sync_report(responses, references.printings, cards).write.parquet(f"{out}/price_sync_report.parquet")
+    price_sync_report(responses, known, cards).write.parquet(f"{out}/price_sync_report.parquet")
     return fresh.select(*BACKFILLED)

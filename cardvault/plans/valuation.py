@@ -45,10 +45,10 @@ def euro_value(unit_price: Column, quantity: Column, rate: float) -> Column:
 
 
 @shared_plan
-def reference_prices_both(prices: DataFrame) -> DataFrame:
-    """Per printing: the three newest reference prices in any currency and in USD only."""
+def reference_prices_both(prices: DataFrame, tie: str = "id") -> DataFrame:
+    """Per printing: the three newest reference prices in any currency and in USD only; of equally new ones, that of greatest ``tie``."""
     slotted = views.price_context_filter(prices.filter(F.col("printing_id").isNotNull()))
-    order = [F.col("captured_at"), F.col("id")]
+    order = [F.col("captured_at"), F.col(tie)]
     usd = F.col("currency") == "USD"
     aggs = []
     for slot in ("jp", "en", "psa10"):
@@ -78,9 +78,9 @@ def _valued(rows: DataFrame, rate: float) -> DataFrame:
             .withColumn("value_eur", euro_value(F.col("unit_price"), F.col("quantity"), rate)))
 
 
-def collection_value(items, printings, cards, sets, prices, rate: float = DEFAULT_RATE) -> DataFrame:
+def collection_value(items, printings, cards, sets, prices, rate: float = DEFAULT_RATE, tie: str = "id") -> DataFrame:
     """Each OJA card holding valued in euros from its printing's USD reference prices."""
-    rows = _held(items, printings, cards, sets).join(reference_prices_both(prices), "printing_id", "left")
+    rows = _held(items, printings, cards, sets).join(reference_prices_both(prices, tie=tie), "printing_id", "left")
     return _valued(rows, rate).select("item_id", "quantity", "price_slot", "unit_price", "value_eur")
 
 
