@@ -29,6 +29,15 @@ def refreshed_folders(out_root: str) -> dict[str, str]:
     return {"card": f"{out}/card", "card_set": f"{out}/sealed", "product": f"{out}/sealed", "card_printing": f"{out}/prices", "price_point": f"{out}/prices"}
 
 
+def landed_calls(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The landed pages and searches, with unreadable responses as failed calls, so that a sync stops at such a page."""
+    pages, searches = (read_table(spark, folder, name) for name in ("catalog_page", "price_response"))
+    broken = spark.read.schema(table_schema("feed_response")).parquet(f"{folder}/quarantine.parquet")
+    no_pages = broken.filter("feed != 'price'").select("run_id", F.col("feed").alias("kind"), F.col("seq").alias("page"), F.lit(0).alias("status"), "fetched_at")
+    no_searches = broken.filter("feed = 'price'").select("run_id", F.col("seq").alias("batch_no"), "code", F.lit("unreadable").alias("error"), "fetched_at")
+    return pages.unionByName(no_pages, allowMissingColumns=True), searches.unionByName(no_searches, allowMissingColumns=True)
+
+
 def _value(t: Tables, name: str) -> DataFrame:
     # Ids of new prices say nothing about which of equally new ones should count; the greatest price does.
     return collection_value(t.collection_item, t.card_printing, t.card, t.card_set, t.price_point, tie="price").select("item_id", F.col("value_eur").alias(name))
@@ -45,7 +54,7 @@ def refresh_from_responses(spark: SparkSession, root: str, out_root: str, stored
     """
     out, before = out_root.rstrip("/"), Tables(spark, root, stored)
     land_feeds(spark, root, f"{out}/landed")
-    pages, searches = (read_table(spark, f"{out}/landed", name) for name in ("catalog_page", "price_response"))
+    pages, searches = landed_calls(spark, f"{out}/landed")
     # New rows carry the time of the newest response, so that a repeated refresh writes the same ones.
     stamp = F.lit(before.feed_response.agg(F.max("fetched_at")).first()[0]).cast("timestamp")
     folders = dict(stored or {})

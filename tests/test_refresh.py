@@ -3,7 +3,10 @@
 from pyspark.sql import functions as F
 
 from cardvault.plans.backfill import own_reference_first
-from cardvault.plans.refresh import refresh_from_responses, refreshed_folders
+from cardvault.plans.catalog_calls import NO_LIMIT
+from cardvault.plans.feeds import chosen_pages
+from cardvault.plans.landing import land_feeds
+from cardvault.plans.refresh import landed_calls, refresh_from_responses, refreshed_folders
 from cardvault.session import scratch_dir
 from cardvault.sources.tables import Tables, read_table
 from tests.builders import T0, rows_df
@@ -26,6 +29,21 @@ def test_a_second_refresh_changes_nothing(spark, small_root):
     assert grown.join(Tables(spark, small_root).price_point, "id", "left_anti").count() > 0
 
 
+def test_a_run_stops_at_an_unreadable_page(spark, tmp_path):
+    """Responses made up for the test; the bodies of runs b and c break off."""
+    item = '{"_id": "1"}'
+    full, broken = f'{{"data": [{", ".join([item] * 100)}]}}', '{"data": ['
+    bodies = [("a", full), ("a", full), ("b", broken), ("b", full), ("c", full), ("c", broken), ("c", full)]
+    rows = [{"id": str(i), "run_id": run, "feed": "card", "seq": 1 + i - [r for r, _ in bodies].index(run), "status": 200, "fetched_at": T0, "body": body}
+            for i, (run, body) in enumerate(bodies)]
+    rows.append({"id": "p", "run_id": "p", "feed": "price", "seq": 1, "code": "KX01-001", "status": 200, "fetched_at": T0, "body": broken})
+    rows_df(spark, "feed_response", rows).write.parquet(f"{tmp_path}/feed_response.parquet")
+    land_feeds(spark, str(tmp_path), f"{tmp_path}/landed")
+    pages, searches = landed_calls(spark, f"{tmp_path}/landed")
+    assert sorted((row.run_id, row.page) for row in chosen_pages(pages, NO_LIMIT).collect()) == [("a", 1), ("a", 2), ("c", 1)]
+    assert [(row.code, row.error, row.products) for row in searches.collect()] == [("KX01-001", "unreadable", None)]
+
+
 def test_the_named_printing_takes_the_marketplace_id(spark):
     """Printings made up for the test."""
     printings = rows_df(spark, "card_printing", [
