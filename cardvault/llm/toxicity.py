@@ -42,6 +42,8 @@ TRAINING_BYTES = 48 << 20
 LEAST_TOXIC = 10
 # Scores are counted in steps of this fineness.
 STEPS_PER_LOGIT = 64
+# For logits, scores are at least so far from 0 and 1: the least distance from 1 that a double can have.
+LEAST_SCORE = 2.0 ** -53
 # Words whose filter values are held at once in training.
 STRETCH = 1 << 16
 # Texts seen in one training step, and the least number of steps.
@@ -179,7 +181,9 @@ def _calibrate(model: ToxicityModel, documents: DataFrame, labels: DataFrame) ->
     Spark counts the texts by language, label and rounded score, so all of them
     count and few rows reach the driver. Only ids and scores are joined with labels.
     """
-    logit = F.ln(F.col("found.score") / (1 - F.col("found.score")))
+    # A sure score is rounded to 0 or 1, which have no logit.
+    score = F.greatest(F.lit(LEAST_SCORE), F.least(F.lit(1 - LEAST_SCORE), "found.score"))
+    logit = F.ln(score / (1 - score))
     steps = F.round(F.greatest(F.lit(-40), F.least(F.lit(40), logit)) * STEPS_PER_LOGIT).cast("int").alias("step")
     scored = score_toxicity(documents, model, language="language", into="found", keep=["id", "language"]).select("id", "language", steps)
     counts = (scored.join(labels, "id").groupBy("language", "step")

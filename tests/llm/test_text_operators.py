@@ -8,7 +8,9 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cardvault.llm import (bpe, decontamination, near_duplicates, repeated_bytes, secrets, sentence_spans, token_frames,
                            toxicity, url_filter, vector_search)
@@ -201,6 +203,20 @@ def test_toxicity_is_learnt_from_words(spark, nothing):
     assert toxicity.score_toxicity(nothing, untrained).count() == 0
 
 
+def test_scores_rounded_to_zero_or_one_are_calibrated(spark):
+    model = toxicity.ToxicityModel.fresh()
+    model.vectors[:], model.weights[:], model.bias = 0, 1, -1000.0
+    for parts in model.filters.values():
+        parts[:] = 1
+    buckets, _ = toxicity.hashed_words(pa.array(["vile"]))
+    model.vectors[buckets[0]] = 10
+    texts = spark.createDataFrame([(i, ("vile " if i % 2 else "kind ") * 3, "en") for i in range(40)], "id long, text string, language string")
+    assert {row.toxicity.score for row in toxicity.score_toxicity(texts, model).collect()} == {0.0, 1.0}
+    toxicity._calibrate(model, texts, texts.select("id", (F.col("id") % 2).alias("toxic")))
+    assert model.bias == pytest.approx(-1000 + np.log(toxicity.CUT / (1 - toxicity.CUT)))
+    assert all(row.toxicity.toxic == bool(row.id % 2) for row in toxicity.score_toxicity(texts, model, language="language").collect())
+
+
 def test_toxicity_is_learnt_from_the_end_of_long_texts(spark):
     draw = random.Random(6)
     rows = [(i, words(draw, 30 if i % 4 else 2100) + " vile7" * (i % 8 == 0), "en", int(i % 8 == 0)) for i in range(400)]
