@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cardvault.operators import graph
 from cardvault.plans import analytics, similarity
 from tests.builders import rows_df
 
@@ -91,6 +92,15 @@ def test_identity_groups_follow_long_chains(spark):
             assert out[m] == (min(members), len(members))
 
 
+def test_only_shared_keys_link_nodes(spark):
+    own = [(f"n{i:03d}", f"own{i}") for i in range(200)]
+    table = spark.createDataFrame(own + own[:50] + [("n007", "both"), ("n005", "both"), (None, "both"), ("n009", None)], "node string, key string")
+    # Whatever goes into the rounds is shuffled in each of them.
+    assert {tuple(row) for row in graph._links(table).collect()} == {("n007", "n005"), ("n005", "n007")}
+    labels = dict(graph.connected_components(table.select("node").dropna(), table).collect())
+    assert labels == {node: "n005" if node == "n007" else node for node, _ in own}
+
+
 def test_approximate_quantiles_within_bounds(spark, small_root):
     from cardvault.sources.tables import read_table
 
