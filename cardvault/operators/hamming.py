@@ -63,9 +63,7 @@ def near_pairs(probes: DataFrame, targets: DataFrame, max_distance: int = 6) ->
                       F.explode(_probe_keys("bands")).alias("k"))
     t = targets.select(F.col("id").alias("target_id"), F.col("bands").alias("target_bands"),
                        F.explode(_exact_keys("bands")).alias("k"))
-    cand = p.join(t, (p["k.band"] == t["k.band"]) & (p["k.value"] == t["k.value"]))
-    cand = cand.select("probe_id", "target_id", "probe_bands", "target_bands").dropDuplicates(
-        ["probe_id", "target_id"])
-    scored = cand.select("probe_id", "target_id",
-                         distance(F.col("probe_bands"), F.col("target_bands")).alias("distance"))
-    return scored.filter(F.col("distance") <= max_distance)
+    # Most candidates are too far apart: they are dropped where they meet, so only pairs to return are shuffled.
+    near = p.join(t, (p["k.band"] == t["k.band"]) & (p["k.value"] == t["k.value"])).select(
+        "probe_id", "target_id", distance(F.col("probe_bands"), F.col("target_bands")).alias("distance"))
+    return near.filter(F.col("distance") <= max_distance).groupBy("probe_id", "target_id").agg(F.min("distance").alias("distance"))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cardvault.operators import graph
+from cardvault.operators import graph, hamming
 from cardvault.plans import analytics, similarity
 from tests.builders import rows_df
 
@@ -53,6 +53,15 @@ def test_similar_scans_equal_brute_force(spark):
     assert got == want and want
 
 
+def test_distant_hashes_are_dropped_where_they_meet(spark):
+    hashes = spark.createDataFrame([("a", [1, 2, 3, 4]), ("b", [1, 2, 3, 5]), ("c", [1, 9999, 7777, 5])], "id string, bands array<int>")
+    pairs = hamming.near_pairs(hashes, hashes)
+    assert {tuple(row) for row in pairs.collect()} == {("a", "a", 0), ("b", "b", 0), ("c", "c", 0), ("a", "b", 1), ("b", "a", 1)}
+    # Their number grows with the square of the table, so the join itself has to drop them.
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert all("bit_count" in line for line in plan.splitlines() if "Join Inner" in line)
+
+
 def test_identity_groups_follow_long_chains(spark):
     rows = []
     n = 30
