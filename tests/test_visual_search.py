@@ -57,3 +57,24 @@ def test_cells_hold_nearly_all_neighbours(spark, monkeypatch):
     assert sum(len(set(found[i]) & set(best[i])) for i in vectors) >= 0.95 * 10 * len(vectors)
     assert all(abs(value - similarity[i, j]) < 1e-6 for i in vectors for j, value in found[i].items())
     assert 0 < visited[0][16] < 16  # of 48 cells
+
+
+def test_copies_of_vectors_grow_with_the_table(spark, monkeypatch):
+    """Vectors without any grouping, whose neighbours lie in most cells."""
+    compare, met = cosine._compare, spark.sparkContext.accumulator(0)
+
+    def counted(*args):
+        inner = compare(*args)
+
+        def count(searches, others):
+            met.add(len(searches) + len(others))
+            return inner(searches, others)
+        return count
+
+    monkeypatch.setattr(cosine, "_compare", counted)
+    points, sums = np.random.default_rng(3).normal(size=(4400, 12)), [0]
+    for size in (1100, 4400):
+        found = neighbours(spark, [(i, points[i].tolist()) for i in range(size)], 10)
+        assert len(found) == size and all(len(near) == 10 for near in found.values())
+        sums.append(met.value)
+    assert 0 < sums[2] - sums[1] <= 4 * sums[1]
