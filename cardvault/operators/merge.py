catalog_sync_resume: read each stored table once per join key

Symptom: A sync read printings 7 times, cards 5 times and sets 11 times, and staged all pages again to count each call's outcome.
Evidence: On 0.08 GB of tables with 6 local cores it read 3,598,725 rows in 243 stages; with a limit of 1.5 GB on the driver's memory it was stopped on 0.01 GB.
Fix: One full join by id gives kept, updated and new rows, merged sets are kept for the later merges, and outcomes are counted while the staged rows are kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1289 -> 1024 s, shuffle 2.53 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 2.21 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 336 -> 305 MB; at 6 GB of input CPU 2712 -> 1944 s, shuffle 16.64 -> 10.85 GB, spill 0.00 -> 0.00 GB, read 25.74 -> 13.05 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 1174 -> 868 s, shuffle 2.00 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 1.48 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 305 MB.

@@ -45,6 +45,19 @@ def fold_by_key(rows: DataFrame, keys: Sequence[str], order: Column | str,
     return rows.groupBy(*keys).agg(*aggs)
 
 
+def replace_by_id(table: DataFrame, changed: DataFrame) -> DataFrame:
+    """The whole table with changed rows in place of the stored rows that have their id.
+
+    Columns that ``changed`` lacks keep the stored values. Two more columns tell
+    where a row comes from: ``is_changed`` and ``is_stored`` are true or null. One
+    full join serves kept, updated and new rows, so both sides are read once.
+    """
+    both = [c for c in table.columns if c != "id" and c in changed.columns]
+    stored = table.withColumnsRenamed({c: f"stored_{c}" for c in both}).withColumn("is_stored", F.lit(True))
+    rows = changed.withColumn("is_changed", F.lit(True)).join(stored, "id", "full")
+    return rows.withColumns({c: F.when(F.col("is_changed"), F.col(c)).otherwise(F.col(f"stored_{c}")) for c in both})
+
+
 def stable_id(table: str, *parts: Column) -> Column:
     """A deterministic id for a new row: md5 of the table name and its natural key.
 

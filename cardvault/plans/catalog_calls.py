@@ -100,8 +100,9 @@ def run_catalog_sync(spark: SparkSession, root: str, state: str, max_pages: int
     for kind in kinds:
         rows = landed.filter(F.col("kind") == kind).join(taken.select("run_id", "page"), ["run_id", "page"], "left_semi")
         run = CatalogRun(rows, NO_LIMIT, order, stamp)
+        # Before the sync, which goes on with the staged rows and then releases them.
+        page_outcomes(run).write.parquet(f"{folder}/{kind}/outcomes.parquet")
         write_catalog_sync(spark, root, f"{folder}/{kind}", kind, stamp, run, folders, copy_prices=False)
-        page_outcomes(CatalogRun(rows, NO_LIMIT)).write.parquet(f"{folder}/{kind}/outcomes.parquet")
         merged.append((place + len(merged), kind, f"{folder}/{kind}"))
         folders |= {table: f"{folder}/{kind}" for table in MERGED[kind]}
     outcomes = spark.read.parquet(*(f"{folder}/{kind}/outcomes.parquet" for kind in kinds))

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvault.operators.merge import fold_by_key, stable_id
+from cardvault.operators.merge import fold_by_key, replace_by_id, stable_id
 from cardvault.plans.feeds import MAX_PAGES, CatalogRun, applied_rows
 from cardvault.plans.references import References
 from cardvault.session import scratch_dir
@@ -73,13 +73,9 @@ def merged_sets(pages, sets: DataFrame, kind: str = "card") -> DataFrame:
 
 
 def _merged_sets(pages, sets: DataFrame, kind: str) -> DataFrame:
-    up = set_upsert(pages, sets, kind)
-    touched = up.select(F.col("id").alias("tid"))
-    untouched = sets.join(touched, sets["id"] == touched["tid"], "left_anti")
-    old_created = sets.select("id", "created_at")
-    new_rows = up.join(old_created, "id", "left").select(*sets.columns)
-    return untouched.unionByName(new_rows.withColumn(
-        "created_at", F.coalesce("created_at", pages.run_ts)))
+    rows = replace_by_id(sets, set_upsert(pages, sets, kind))
+    created = F.when(F.col("is_changed"), F.coalesce("created_at", pages.run_ts)).otherwise(F.col("created_at"))
+    return rows.withColumn("created_at", created).select(*sets.columns)
 
 
 def _set_codes(sets: DataFrame) -> DataFrame:
@@ -195,9 +191,8 @@ def card_price_append(pages: DataFrame, printings: DataFrame, cards: DataFrame,
     printing), so a replayed page yields ids already present.
     """
     rows = applied_rows(pages, "card", "source_ref").filter(F.col("price").isNotNull())
-    merged = printing_upsert(pages, printings, cards, sets).select("source_ref", F.col("id").alias("printing_id"))
-    old = printings.filter(F.col("source_ref").isNotNull()).select("source_ref", F.col("id").alias("printing_id"))
-    targets = merged.unionByName(old).distinct()
+    # Every reference on the pages is there, with each printing that has it.
+    targets = printing_upsert(pages, printings, cards, sets).select("source_ref", F.col("id").alias("printing_id")).distinct()
     j = rows.join(targets, "source_ref")
     return j.select(
         stable_id("price_point", F.col("run_id"), F.col("page"), F.col("source_ref"), F.col("printing_id")).alias("id"),
@@ -278,12 +273,6 @@ def _first_id(table: DataFrame, key: str, id_name: str) -> DataFrame:
     return table.groupBy(key).agg(F.min("id").alias(id_name))
 
 
-def _replace_rows(table: DataFrame, merged: DataFrame, key: str) -> DataFrame:
-    """The whole table with merged rows in place of the rows they update (matched on id)."""
-    kept = table.join(merged.select("id"), "id", "left_anti")
-    return kept.unionByName(merged.select(*table.columns))
-
-
 def write_catalog_sync(spark: SparkSession, root: str, out_root: str, kind: str = "card",
                        run_ts=None, pages: DataFrame | CatalogRun | None = None, overrides=None, copy_prices: bool = True) -> DataFrame:
     """One sync of every landed page of ``kind``: quarantine, merges, price append and report.
@@ -305,32 +294,29 @@ def write_catalog_sync(spark: SparkSession, root: str, out_root: str, kind: str
     try:
         run.typed.filter(F.col("reject_reason").isNotNull()).write.parquet(
             f"{out}/quarantine.parquet")
-        sets = merged_sets(run, t.card_set, kind)
+        # The merges below look sets up in the merged table again.
+        sets = run.keep(merged_sets(run, t.card_set, kind))
         table_conform(sets, "card_set", run_ts).write.parquet(f"{out}/card_set.parquet")
         set_ids = _first_id(spark.read.parquet(f"{out}/card_set.parquet").withColumnRenamed("code", "set_code"), "set_code", "new_set_id")
         set_id = F.when(F.col("is_new"), F.col("new_set_id")).otherwise(F.col("old_set_id"))
         if kind == "card":
             cards = card_upsert(run, t.card, t.card_set).join(set_ids, "set_code", "left").withColumn("set_id", set_id)
-            rows = cards.join(t.card.select("id", "colors", "card_type", "created_at"), "id", "left")
-            rows = fill_new_rows(rows, "card", F.col("is_new"), ["colors", "created_at"], run_ts)
-            _replace_rows(t.card, table_conform(rows, "card", run_ts), "id").write.parquet(f"{out}/card.parquet")
+            rows = fill_new_rows(replace_by_id(t.card, cards), "card", F.col("is_new"), ["colors", "created_at"], run_ts)
+            table_conform(rows, "card", run_ts).write.parquet(f"{out}/card.parquet")
             card_ids = _first_id(spark.read.parquet(f"{out}/card.parquet").withColumnRenamed("number", "card_number"), "card_number", "new_card_id")
             references = References(spark, root, t.card_printing)
             prints = (references.own(printing_upsert(run, references.printings, t.card, t.card_set)).join(set_ids, "set_code", "left")
                       .join(card_ids, "card_number", "left").withColumn("set_id", set_id)
                       .withColumn("card_id", F.when(F.col("is_new"), F.col("new_card_id")).otherwise(F.col("old_card_id"))))
-            old = t.card_printing.drop("card_id", "set_id", "language", "variant", "variant_label", "origin",
-                                       "image_url", "rarity", "tcgplayer_id", "source_ref")
-            rows = fill_new_rows(prints.join(old, "id", "left"), "card_printing", F.col("is_new"),
+            rows = fill_new_rows(replace_by_id(t.card_printing, prints), "card_printing", F.col("is_new"),
                                  ["is_exclusive", "external_ids", "created_at"], run_ts)
-            _replace_rows(t.card_printing, table_conform(rows, "card_printing", run_ts), "id").write.parquet(f"{out}/card_printing.parquet")
+            table_conform(rows, "card_printing", run_ts).write.parquet(f"{out}/card_printing.parquet")
             fresh = card_price_append(run, references.printings, t.card, t.card_set)
         else:
-            prods = product_upsert(run, t.product, t.card_set).drop("set_code")
-            old = t.product.drop("set_id", "release_date", "image_url", "tcgplayer_id", "product_type", "name")
-            rows = prods.join(old.withColumn("known", F.lit(True)), "id", "left").withColumn("language", F.lit("EN"))
-            rows = fill_new_rows(rows, "product", F.col("known").isNull(), ["is_exclusive", "external_ids", "created_at"], run_ts)
-            _replace_rows(t.product, table_conform(rows, "product", run_ts), "id").write.parquet(f"{out}/product.parquet")
+            prods = product_upsert(run, t.product, t.card_set).drop("set_code").withColumn("language", F.lit("EN"))
+            rows = fill_new_rows(replace_by_id(t.product, prods), "product", F.col("is_stored").isNull(),
+                                 ["is_exclusive", "external_ids", "created_at"], run_ts)
+            table_conform(rows, "product", run_ts).write.parquet(f"{out}/product.parquet")
             fresh = sealed_price_append(run, t.product, t.card_set)
         new_prices = table_conform(fresh.withColumn("created_at", run_ts), "price_point", run_ts)
         new_prices = new_prices.join(t.price_point.select("id"), "id", "left_anti")

@@ -215,7 +215,8 @@ class CatalogRun:
     def of(cls, pages) -> "CatalogRun":
         return pages if isinstance(pages, CatalogRun) else cls(pages)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Compute a frame once for all that read it, until :meth:`release`."""
         df = df.cache()
         self._cached.append(df)
         return df
@@ -227,18 +228,18 @@ class CatalogRun:
 
     @property
     def window(self) -> DataFrame:
-        return self.memo("window", lambda: self._keep(page_window(self.pages, self.max_pages)))
+        return self.memo("window", lambda: self.keep(page_window(self.pages, self.max_pages)))
 
     @property
     def chosen(self) -> DataFrame:
-        return self.memo("chosen", lambda: self._keep(chosen_pages(self.pages, self.max_pages)))
+        return self.memo("chosen", lambda: self.keep(chosen_pages(self.pages, self.max_pages)))
 
     @property
     def typed(self) -> DataFrame:
         """Valid, typed staged rows of the chosen pages, accepted and rejected."""
         def build():
             rows = typed_rows(valid_rows(staged_items(self.pages)))
-            return self._keep(rows.join(self.chosen.select("run_id", "page"), ["run_id", "page"], "left_semi"))
+            return self.keep(rows.join(self.chosen.select("run_id", "page"), ["run_id", "page"], "left_semi"))
         return self.memo("typed", build)
 
     @property
@@ -253,7 +254,7 @@ class CatalogRun:
             first = acc.groupBy("run_id", "page", "key_value").agg(F.min(F.struct("pos", *[
                 c for c in acc.columns if c not in ("run_id", "page", "key_value", "pos")])).alias("r"))
             rows = first.select("run_id", "page", "key_value", "r.*").join(self.run_order, "run_id")
-            return self._keep(rows.withColumn("apply_order", F.struct("run_started", "run_id", "page")))
+            return self.keep(rows.withColumn("apply_order", F.struct("run_started", "run_id", "page")))
         return self.memo(("applied", kind, key), build)
 
     def release(self) -> None:

@@ -3,6 +3,9 @@
 import pytest
 
 from cardvault.jobs import JOBS
+from cardvault.plans.catalog_sync import card_price_append, merged_sets
+from cardvault.plans.feeds import CatalogRun
+from cardvault.sources.tables import Tables
 
 SKIP = {"catalog_sync_stream", "price_backfill_stream", "price_latest_stream", "printing_identity_groups",
         "card_batch_slice", "backfill_resume"}
@@ -48,3 +51,20 @@ def test_building_a_plan_starts_no_job(spark, small_root, name):
     spark.sparkContext.setJobGroup(f"plan {name}", "builds a plan only")
     JOBS[name](spark, small_root)
     assert list(spark.sparkContext.statusTracker().getJobIdsForGroup(f"plan {name}")) == []
+
+
+def scans(df, name):
+    """How often a plan reads one stored table."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    return sum(f"{name}.parquet" in leaves.apply(i).toString() for i in range(leaves.size()))
+
+
+def test_merges_read_stored_tables_once_for_each_key(spark, small_root):
+    t = Tables(spark, small_root)
+    run = CatalogRun(t.catalog_page.filter("kind = 'card'"))
+    try:
+        # Once by code and once by id.
+        assert scans(merged_sets(run, t.card_set, "card"), "card_set") == 2
+        assert scans(card_price_append(run, t.card_printing, t.card, t.card_set), "card_printing") == 1
+    finally:
+        run.release()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from cardvault.operators.merge import replace_by_id
 from cardvault.plans import catalog_sync, imports
 from cardvault.sources.tables import table_schema
 
@@ -47,6 +48,15 @@ def test_card_sync_fills_new_rows_and_keeps_old_links(spark, tmp_path):
     assert {(r.printing_id, str(r.price)) for r in spark.read.parquet(f"{out}/price_point.parquet").collect()} == {("p1", "1.50"), (new.id, "1.50")}
 
 
+def test_changed_rows_replace_stored_ones(spark):
+    stored = spark.createDataFrame([("a", "old", 1), ("b", None, 2), ("b", "old", 3), (None, "old", 4)], "id string, name string, kept int")
+    changed = spark.createDataFrame([("b", "new"), ("c", None), (None, "new")], "id string, name string")
+    found = replace_by_id(stored, changed).select("id", "name", "kept", "is_changed", "is_stored").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([
+        ("a", "old", 1, None, True), ("b", "new", 2, True, True), ("b", "new", 3, True, True), (None, "old", 4, None, True),
+        ("c", None, None, True, None), (None, "new", None, True, None)], key=repr)
+
+
 def test_failed_page_after_a_short_one_is_not_reported(spark):
     full = [item(f"KX01-{i:03d}", "x", str(i), "KX01") for i in range(1, 101)]
     pages = spark.createDataFrame([page(1, full), page(2, full[:3]), page(3, None, 503)], table_schema("catalog_page"))
