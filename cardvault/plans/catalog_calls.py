@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvault.plans.catalog_sync import page_outcomes, write_catalog_sync
+from cardvault.plans.catalog_sync import page_outcomes, write_added_prices, write_catalog_sync
 from cardvault.plans.feeds import MAX_PAGES, CatalogRun, page_window, run_order
 from cardvault.session import scratch_dir
 from cardvault.sources.ledger import Ledger
@@ -102,9 +102,10 @@ def run_catalog_sync(spark: SparkSession, root: str, state: str, max_pages: int
         run = CatalogRun(rows, NO_LIMIT, order, stamp)
         # Before the sync, which goes on with the staged rows and then releases them.
         page_outcomes(run).write.parquet(f"{folder}/{kind}/outcomes.parquet")
-        write_catalog_sync(spark, root, f"{folder}/{kind}", kind, stamp, run, folders, copy_prices=False)
+        write_catalog_sync(spark, root, f"{folder}/{kind}", kind, stamp, run, folders, add_prices=False)
         merged.append((place + len(merged), kind, f"{folder}/{kind}"))
         folders |= {table: f"{folder}/{kind}" for table in MERGED[kind]}
+    write_added_prices(read_table(spark, root, "price_point"), [f"{folder}/{kind}" for kind in kinds])
     outcomes = spark.read.parquet(*(f"{folder}/{kind}/outcomes.parquet" for kind in kinds))
     counted = taken.join(outcomes, ["run_id", "page"]).groupBy("run_id", "call_no").agg(
         F.sum("accepted").alias("imported"), F.count_if("has_reject").cast("int").alias("errors"))

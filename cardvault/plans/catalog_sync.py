catalog_sync_stream: look new prices up once and write the price table once

Symptom: The card sync and the sealed sync each read the whole price table twice, and the card sync wrote a copy that only the sealed sync read.
Evidence: On 0.08 GB of tables a run read 6,297,934 rows, of which 5.3 million were prices, and shuffled 272 MB.
Fix: Both syncs write the prices they found, one pass over the stored ids drops known ones, and the complete price table is written once, with the final tables; the card folder has price_added and no more price_point.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1343 -> 950 s, shuffle 2.53 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 2.96 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 305 MB; at 6 GB of input CPU 3200 -> 2251 s, shuffle 16.21 -> 11.00 GB, spill 0.00 -> 0.00 GB, read 37.31 -> 17.38 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 1177 -> 949 s, shuffle 2.14 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 2.43 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 305 MB.

@@ -30,7 +30,7 @@ from cardvault.operators.merge import fold_by_key, replace_by_id, stable_id
 from cardvault.plans.feeds import MAX_PAGES, CatalogRun, applied_rows
 from cardvault.plans.references import References
 from cardvault.session import scratch_dir
-from cardvault.sources.tables import Tables, fill_new_rows, table_conform
+from cardvault.sources.tables import Tables, fill_new_rows, table_conform, table_schema
 
 ORDER = "apply_order"
 
@@ -221,12 +221,15 @@ def write_full_sync(spark: SparkSession, root: str, out_root: str, pages: DataFr
 
     Sets named by card pages are merged first, so a sealed page never fills a
     set's release date that a card page set. Card outputs go to
-    ``out_root/card``, final tables to ``out_root/sealed``.
+    ``out_root/card``, final tables to ``out_root/sealed``. The price table is
+    written once, with the prices that both syncs have added.
     """
-    out = out_root.rstrip("/")
-    cards = write_catalog_sync(spark, root, f"{out}/card", "card", pages=pages)
-    chained = {name: f"{out}/card" for name in ("card_set", "card", "card_printing", "price_point")}
-    sealed = write_catalog_sync(spark, root, f"{out}/sealed", "sealed", pages=pages, overrides=chained)
+    out, prices = out_root.rstrip("/"), Tables(spark, root).price_point
+    cards = write_catalog_sync(spark, root, f"{out}/card", "card", pages=pages, add_prices=False)
+    chained = {name: f"{out}/card" for name in ("card_set", "card", "card_printing")}
+    sealed = write_catalog_sync(spark, root, f"{out}/sealed", "sealed", pages=pages, overrides=chained, add_prices=False)
+    added = write_added_prices(prices, [f"{out}/card", f"{out}/sealed"])
+    prices.unionByName(added).write.parquet(f"{out}/sealed/price_point.parquet")
     return cards.unionByName(sealed)
 
 
@@ -273,17 +276,36 @@ def _first_id(table: DataFrame, key: str, id_name: str) -> DataFrame:
     return table.groupBy(key).agg(F.min("id").alias(id_name))
 
 
-def write_catalog_sync(spark: SparkSession, root: str, out_root: str, kind: str = "card",
-                       run_ts=None, pages: DataFrame | CatalogRun | None = None, overrides=None, copy_prices: bool = True) -> DataFrame:
+def write_added_prices(stored: DataFrame, folders: list[str]) -> DataFrame:
+    """Write each sync's ``price_added``, its ``price_found`` without prices that are stored already; returns all of them.
+
+    The stored ids are read once for all syncs, and only those that were found
+    again meet the found prices.
+    """
+    spark, schema = stored.sparkSession, table_schema("price_point")
+    found = spark.read.schema(schema).parquet(*(f"{folder}/price_found.parquet" for folder in folders))
+    known = stored.select("id").join(found.select("id"), "id", "left_semi").cache()
+    try:
+        for folder in folders:
+            one = spark.read.schema(schema).parquet(f"{folder}/price_found.parquet")
+            one.join(known, "id", "left_anti").write.parquet(f"{folder}/price_added.parquet")
+    finally:
+        known.unpersist()
+    return spark.read.schema(schema).parquet(*(f"{folder}/price_added.parquet" for folder in folders))
+
+
+def write_catalog_sync(spark: SparkSession, root: str, out_root: str, kind: str = "card", run_ts=None,
+                       pages: DataFrame | CatalogRun | None = None, overrides=None, copy_prices: bool = True, add_prices: bool = True) -> DataFrame:
     """One sync of every landed page of ``kind``: quarantine, merges, price append and report.
 
     Writes new tables under ``out_root`` (inputs are never overwritten in
     place): ``quarantine`` (rejected rows with their reason), the merged
     ``card_set`` and ``card``/``card_printing`` or ``product`` tables with
-    untouched rows included, ``price_added`` with the prices that are new
-    (price ids hash run, page and key, so a replayed page adds none), and
-    ``catalog_sync_report``. With ``copy_prices`` also ``price_point``, the
-    stored and the new prices together. Returns the report. ``pages`` replaces the landed
+    untouched rows included, ``price_found`` with the pages' prices, ``price_added``
+    with those that are new (price ids hash run, page and key, so a replayed page
+    adds none), and ``catalog_sync_report``. With ``copy_prices`` also ``price_point``,
+    the stored and the new prices together. Without ``add_prices`` both are left to
+    :func:`write_added_prices`, which serves several syncs at once. Returns the report. ``pages`` replaces the landed
     pages of ``root``; ``overrides`` reads named state tables from other roots.
     """
     t = Tables(spark, root, overrides)
@@ -318,11 +340,11 @@ def write_catalog_sync(spark: SparkSession, root: str, out_root: str, kind: str
                                  ["is_exclusive", "external_ids", "created_at"], run_ts)
             table_conform(rows, "product", run_ts).write.parquet(f"{out}/product.parquet")
             fresh = sealed_price_append(run, t.product, t.card_set)
-        new_prices = table_conform(fresh.withColumn("created_at", run_ts), "price_point", run_ts)
-        new_prices = new_prices.join(t.price_point.select("id"), "id", "left_anti")
-        new_prices.write.parquet(f"{out}/price_added.parquet")
-        if copy_prices:
-            t.price_point.unionByName(spark.read.parquet(f"{out}/price_added.parquet")).write.parquet(f"{out}/price_point.parquet")
+        table_conform(fresh.withColumn("created_at", run_ts), "price_point", run_ts).write.parquet(f"{out}/price_found.parquet")
+        if add_prices:
+            added = write_added_prices(t.price_point, [out])
+            if copy_prices:
+                t.price_point.unionByName(added).write.parquet(f"{out}/price_point.parquet")
         catalog_sync_report(run).write.parquet(f"{out}/catalog_sync_report.parquet")
     finally:
         run.release()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardvault.plans.backfill import own_reference_first, write_price_backfill
 from cardvault.plans.catalog_calls import MERGED, NO_LIMIT
-from cardvault.plans.catalog_sync import write_catalog_sync
+from cardvault.plans.catalog_sync import write_added_prices, write_catalog_sync
 from cardvault.plans.feeds import CatalogRun
 from cardvault.plans.landing import land_feeds
 from cardvault.plans.valuation import collection_value
@@ -60,9 +60,9 @@ def refresh_from_responses(spark: SparkSession, root: str, out_root: str, stored
     folders = dict(stored or {})
     for kind in ("card", "sealed"):
         run = CatalogRun(pages.filter(F.col("kind") == kind), NO_LIMIT, run_ts=stamp)
-        write_catalog_sync(spark, root, f"{out}/{kind}", kind, stamp, run, folders, copy_prices=False)
+        write_catalog_sync(spark, root, f"{out}/{kind}", kind, stamp, run, folders, add_prices=False)
         folders |= dict.fromkeys(MERGED[kind], f"{out}/{kind}")
-    added = spark.read.schema(table_schema("price_point")).parquet(f"{out}/card/price_added.parquet", f"{out}/sealed/price_added.parquet")
+    added = write_added_prices(before.price_point, [f"{out}/card", f"{out}/sealed"])
     write_price_backfill(spark, root, f"{out}/prices", searches, folders, before.price_point.unionByName(added), own_reference_first)
 
     after = Tables(spark, root, {**(stored or {}), **refreshed_folders(out)})

@@ -52,6 +52,11 @@ def test_catalog_stream_writes_the_batch_tables(spark, small_root, tmp_path):
         a = spark.read.parquet(f"{streamed}/sealed/{name}.parquet").select(*keep)
         b = spark.read.parquet(f"{batch}/sealed/{name}.parquet").select(*keep)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    # The price table is written once, with what both syncs have added.
+    assert not os.path.exists(f"{batch}/card/price_point.parquet")
+    prices = read_table(spark, small_root, "price_point").unionByName(
+        spark.read.parquet(f"{batch}/card/price_added.parquet", f"{batch}/sealed/price_added.parquet"))
+    assert sorted(prices.select("id").collect()) == sorted(read_table(spark, f"{batch}/sealed", "price_point").select("id").collect())
 
 
 def test_price_latest_stream_equals_batch(spark, small_root, tmp_path):
