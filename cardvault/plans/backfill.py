@@ -15,6 +15,7 @@ or runs as a skew-split sort-merge join.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -358,16 +359,21 @@ def write_price_backfill(spark: SparkSession, root: str, out_root: str, response
     printings, cards, out = t.card_printing, t.card, out_root.rstrip("/")
     references = References(spark, root, printings)
     known = references.printings if lookup is None else lookup(references.printings)
-    upserted = references.own(listing_printing_upsert(responses, known, cards))
-    labels = upserted.select("id", F.col("variant_label").alias("new_label"), F.lit(True).alias("hit"))
-    updated = printings.join(labels, "id", "left")
-    updated = (updated.withColumn("variant_label", F.when(F.col("hit"), F.col("new_label"))
-                                  .otherwise(F.col("variant_label"))).drop("new_label", "hit"))
-    created = upserted.join(printings.select("id"), "id", "left_anti")
-    updated.unionByName(table_conform(created, "card_printing", natural_key=["source_ref"])).write.parquet(f"{out}/card_printing.parquet")
-    fresh_prices(responses, known, cards).write.parquet(f"{out}/fresh_prices.parquet")
-    fresh = spark.read.parquet(f"{out}/fresh_prices.parquet")
-    prices = price_replace(t.price_point if prices is None else prices, responses, known, cards, fresh)
-    table_conform(prices, "price_point").write.parquet(f"{out}/price_point.parquet")
-    price_sync_report(responses, known, cards).write.parquet(f"{out}/price_sync_report.parquet")
+    # All steps below start from the same resolved listings; there are as many as the responses have, so they wait on disk.
+    resolved = resolve_listings(responses, known, cards).persist(StorageLevel.DISK_ONLY)
+    try:
+        upserted = references.own(listing_printing_upsert(responses, known, cards))
+        labels = upserted.select("id", F.col("variant_label").alias("new_label"), F.lit(True).alias("hit"))
+        updated = printings.join(labels, "id", "left")
+        updated = (updated.withColumn("variant_label", F.when(F.col("hit"), F.col("new_label"))
+                                      .otherwise(F.col("variant_label"))).drop("new_label", "hit"))
+        created = upserted.join(printings.select("id"), "id", "left_anti")
+        updated.unionByName(table_conform(created, "card_printing", natural_key=["source_ref"])).write.parquet(f"{out}/card_printing.parquet")
+        fresh_prices(responses, known, cards).write.parquet(f"{out}/fresh_prices.parquet")
+        fresh = spark.read.parquet(f"{out}/fresh_prices.parquet")
+        prices = price_replace(t.price_point if prices is None else prices, responses, known, cards, fresh)
+        table_conform(prices, "price_point").write.parquet(f"{out}/price_point.parquet")
+        price_sync_report(responses, known, cards).write.parquet(f"{out}/price_sync_report.parquet")
+    finally:
+        resolved.unpersist()
     return fresh.select(*BACKFILLED)

@@ -3,6 +3,7 @@
 import pytest
 
 from cardvault.jobs import JOBS
+from cardvault.plans import backfill
 from cardvault.plans.catalog_sync import card_price_append, merged_sets
 from cardvault.plans.feeds import CatalogRun
 from cardvault.sources.tables import Tables
@@ -54,9 +55,10 @@ def test_building_a_plan_starts_no_job(spark, small_root, name):
 
 
 def scans(df, name):
-    """How often a plan reads one stored table."""
+    """How often a plan reads the files of one stored table."""
     leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
-    return sum(f"{name}.parquet" in leaves.apply(i).toString() for i in range(leaves.size()))
+    found = [leaves.apply(i) for i in range(leaves.size())]
+    return sum(leaf.nodeName().startswith("Scan parquet") and f"{name}.parquet" in leaf.toString() for leaf in found)
 
 
 def test_merges_read_stored_tables_once_for_each_key(spark, small_root):
@@ -68,3 +70,16 @@ def test_merges_read_stored_tables_once_for_each_key(spark, small_root):
         assert scans(card_price_append(run, t.card_printing, t.card, t.card_set), "card_printing") == 1
     finally:
         run.release()
+
+
+def test_backfill_resolves_listings_once(spark, small_root, tmp_path, monkeypatch):
+    report, reads = backfill.price_sync_report, []
+
+    def counted(*args):
+        reads.append(scans(report(*args), "price_response"))
+        return report(*args)
+
+    monkeypatch.setattr(backfill, "price_sync_report", counted)
+    backfill.write_price_backfill(spark, small_root, str(tmp_path))
+    # Batches and matched listings; resolved listings are stored by then.
+    assert reads == [2]
